@@ -137,7 +137,7 @@ def cross_validate(vectors: DataFrame, polarity: str, grid=(REG_PARAM,), folds:
     lr = classifier(polarity)
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
     cv = CrossValidator(estimator=lr, estimatorParamMaps=params, evaluator=evaluator(polarity),
-                        numFolds=folds, foldCol="fold", parallelism=1)
+                        numFolds=folds, foldCol="fold", parallelism=folds)
     fitted = cv.fit(vectors)
     metrics = [(float(pm[lr.regParam]), _metric(m)) for pm, m in zip(params, fitted.avgMetrics)]
     return fitted.bestModel, metrics

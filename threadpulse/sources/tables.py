@@ -17,6 +17,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """Files of table ``name`` as a stream sees them: the table file and any later
+    files named ``<name>-<part>.parquet`` that land beside it."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
