@@ -193,27 +193,3 @@ def term_bag(parsed: Column | str, unigrams: Column | str, bigrams: Column | str
     return F.coalesce(split_on_whitespace(joined), F.array().cast("array<string>"))
 
 
-
-def run_starts(sorted_terms: Column | str) -> Column:
-    """Per position of a sorted list: true where a new distinct value begins."""
-    s = _col(sorted_terms)
-    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(F.size(s) - 1, F.lit(0))))
-    return F.zip_with(s, prev, lambda a, b: b.isNull() | (a != b))
-
-
-def run_start_positions(starts: Column | str) -> Column:
-    """0-based positions of the true entries of a boolean list."""
-    return F.filter(F.transform(_col(starts), lambda f, i: F.when(f, i)), lambda i: i.isNotNull())
-
-
-def run_values(sorted_terms: Column | str, starts: Column | str) -> Column:
-    """The first value of every run, in order."""
-    return F.filter(F.zip_with(_col(sorted_terms), _col(starts), lambda t, f: F.when(f, t)),
-                    lambda t: t.isNotNull())
-
-
-def run_lengths(positions: Column | str, total: Column) -> Column:
-    """Run lengths from run start positions and the list length."""
-    p = _col(positions)
-    ends = F.concat(F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0))), F.array(total))
-    return F.zip_with(p, ends, lambda a, b: (b - a).cast("long"))

@@ -52,20 +52,3 @@ def with_terms(df: DataFrame, text_col: str = "body", keep: list[str] | None = N
     sanitized = sanitize(df, text_col, keep=keep)
     return sanitized.select(*keep, tx.term_bag(*SANITIZED).alias(terms_col))
 
-
-def with_term_counts(df: DataFrame, terms_col: str = "terms", keep: list[str] | None = None,
-                     out_col: str = "term_counts") -> DataFrame:
-    """Add the distinct terms of each bag with their counts, ``array<struct<term, count>>``.
-
-    Sorting the bag puts equal terms next to each other, and a term's count is
-    the distance from its first position to the next term's. All work stays
-    inside the row (n log n), so counting needs no shuffle; each stage has its
-    own ``select`` so the sorted list is built once.
-    """
-    keep = [c for c in (df.columns if keep is None else keep) if c != terms_col]
-    s = df.select(*keep, F.array_sort(terms_col).alias("_sorted"))
-    s = s.select(*keep, "_sorted", tx.run_starts("_sorted").alias("_starts"))
-    s = s.select(*keep, "_sorted", "_starts", tx.run_start_positions("_starts").alias("_pos"))
-    return s.select(*keep, F.arrays_zip(
-        tx.run_values("_sorted", "_starts").alias("term"),
-        tx.run_lengths("_pos", F.size("_sorted")).alias("count")).alias(out_col))

@@ -18,7 +18,7 @@ from threadpulse.functions import text as tx
 from threadpulse.operators import aggregate as agg
 from threadpulse.operators import model as ml
 from threadpulse.operators import prepare as pr
-from threadpulse.operators.tokenize import sanitize, with_term_counts, with_terms
+from threadpulse.operators.tokenize import sanitize, with_terms
 from threadpulse.plans import jobs
 from threadpulse.sources import dump as dp
 from threadpulse.sources import reports as rp
@@ -258,10 +258,17 @@ def _vocabulary_terms(spark: SparkSession, training: DataFrame) -> DataFrame:
 
 
 def _long_vectors(spark: SparkSession, rows: DataFrame, keep: list[str], training: DataFrame) -> DataFrame:
-    counted = with_term_counts(rows, "terms", keep=keep)
-    exploded = counted.select(*keep, F.explode("term_counts").alias("tc")).select(
-        *keep, F.col("tc.term").alias("term"), F.col("tc.count").alias("count"))
-    return exploded.join(_vocabulary_terms(spark, training), "term").select(*keep, "term", "count")
+    """One row per input row and vocabulary term in its bag, with the term's count.
+
+    Each input row gets its own key so that repeated rows stay separate; the
+    terms are exploded, filtered by a broadcast of the bounded vocabulary and
+    counted per row, combining map-side before the shuffle.
+    """
+    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
+    exploded = keyed.select("_row", *keep, F.explode("terms").alias("term"))
+    known = exploded.join(_vocabulary_terms(spark, training), "term")
+    counted = known.groupBy("_row", *keep, "term").agg(F.count(F.lit(1)).alias("count"))
+    return counted.select(*keep, "term", "count")
 
 
 def vectorize_terms_query(spark: SparkSession, data_dir: str) -> DataFrame:
