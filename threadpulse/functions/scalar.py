@@ -31,7 +31,7 @@ def epoch_to_day(seconds: Column | str, tz: str = "UTC") -> Column:
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         return F.date_from_unix_date(F.floor(s / F.lit(86400)).cast("int"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc = F.timestampadd("SECOND", s, epoch)
+    utc = F.timestamp_add("SECOND", s, epoch)
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc))
 
 

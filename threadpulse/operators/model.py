@@ -33,6 +33,8 @@ MAX_TERMS = 262144
 REG_PARAM = 1.0
 MAX_ITER = 10
 FOLDS = 5
+# Cached training vectors are split into partitions of about this many rows.
+ROWS_PER_PARTITION = 100_000
 
 POLARITIES = {"positive": "pos", "negative": "neg"}
 
@@ -184,51 +186,74 @@ class TrainedModels:
     metrics: list[dict]
 
 
+def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partition count for cached training vectors: one per ``rows_per_partition`` rows.
+
+    The fits make one pass over the vectors per iteration, each a job; small
+    training sets in few partitions keep the per-task cost down, large ones keep
+    every partition to a size that fits in executor memory.
+    """
+    return max(1, math.ceil(rows / rows_per_partition))
+
+
 def train_models(labelled: DataFrame, cross_validation: bool = True, seed: int = 2017,
-                 grid=(REG_PARAM,)) -> TrainedModels:
+                 grid=(REG_PARAM,), with_train_auc: bool = False) -> TrainedModels:
     """Fit the vocabulary on all labelled rows, then both classifiers on the train half.
 
     The split is a seeded hash of the comment id, shared by both polarities. With
     ``cross_validation`` each classifier is chosen by five-fold AUC over ``grid``
     and refitted on the whole train half; the test half is scored for a held-out
-    AUC. Labelled rows are small beside the corpus and are cached while the
-    iterative fits run.
+    AUC. Labelled rows are small beside the corpus and are cached, sized to
+    their row count, while the iterative fits run; the two polarities are fitted
+    concurrently, since each fit is a chain of small jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from threadpulse.operators.prepare import assign_half
 
     training = training_table(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = None
     try:
         vocab = fit_vocabulary(training)
         vectorizer = vocabulary_model(vocab)
         vectors = with_folds(assign_half(vectorizer.transform(training), seed=seed), seed=seed)
         vectors = vectors.select("id", "features", "positive", "negative", "half", "fold")
+        sizes = {r["half"]: r["n"] for r in
+                 assign_half(training.select("id"), seed=seed).groupBy("half")
+                 .agg(F.count(F.lit(1)).alias("n")).collect()}
+        parts = partitions_for(sum(sizes.values()))
+        if parts < vectors.rdd.getNumPartitions():
+            vectors = vectors.coalesce(parts)
         vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
         train = vectors.where(F.col("half") == "train")
         test = vectors.where(F.col("half") == "test")
-        sizes = {r["half"]: r["n"] for r in vectors.groupBy("half").agg(F.count(F.lit(1)).alias("n")).collect()}
-        models, metrics = {}, []
-        for polarity, prefix in POLARITIES.items():
+
+        def fit(polarity: str) -> dict:
+            prefix = POLARITIES[polarity]
             if cross_validation:
                 model, cv_metrics = cross_validate(train, polarity, grid)
-                cv_auc = cv_metrics[0][1] if len(cv_metrics) == 1 else max(
-                    (m for _, m in cv_metrics if m is not None), default=None)
+                cv_auc = dict(cv_metrics).get(float(model.getRegParam()))
             else:
                 model, cv_auc = train_polarity(train, polarity), None
-            models[polarity] = model
-            train_auc = area_under_roc(
-                model.transform(train).select(vector_element(f"{prefix}_probability", 1).alias("s"),
-                                              polarity), "s", polarity)
-            holdout_auc = area_under_roc(
-                model.transform(test).select(vector_element(f"{prefix}_probability", 1).alias("s"),
-                                             polarity), "s", polarity)
-            metrics.append({
-                "polarity": polarity, "vocabulary_size": len(vectorizer.vocabulary),
+
+            def auc(df: DataFrame) -> float | None:
+                scored = model.transform(df).select(
+                    vector_element(f"{prefix}_probability", 1).alias("s"), polarity)
+                return area_under_roc(scored, "s", polarity)
+
+            return {
+                "model": model, "polarity": polarity, "vocabulary_size": len(vectorizer.vocabulary),
                 "train_rows": sizes.get("train", 0), "test_rows": sizes.get("test", 0),
-                "cv_auc": cv_auc, "train_auc": train_auc, "holdout_auc": holdout_auc,
-                "reg_param": float(model.getRegParam()),
-            })
+                "cv_auc": cv_auc, "train_auc": auc(train) if with_train_auc else None,
+                "holdout_auc": auc(test), "reg_param": float(model.getRegParam()),
+            }
+
+        with ThreadPoolExecutor(max_workers=len(POLARITIES)) as pool:
+            results = list(pool.map(fit, POLARITIES))
+        models = {r["polarity"]: r.pop("model") for r in results}
         assembled = assemble(vectorizer, models["positive"], models["negative"])
-        vectors.unpersist()
-        return TrainedModels(assembled, len(vectorizer.vocabulary), metrics)
+        return TrainedModels(assembled, len(vectorizer.vocabulary), results)
     finally:
+        if vectors is not None:
+            vectors.unpersist()
         training.unpersist()

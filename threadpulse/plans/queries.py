@@ -290,7 +290,7 @@ def _metrics_frame(spark: SparkSession, trained: ml.TrainedModels, cols: list[st
 
 
 def train_classifiers_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = ml.train_models(_labelled(spark, data_dir), cross_validation=False)
+    trained = ml.train_models(_labelled(spark, data_dir), cross_validation=False, with_train_auc=True)
     return _metrics_frame(spark, trained, ["polarity", "vocabulary_size", "train_rows", "train_auc"],
                           "polarity string, vocabulary_size bigint, train_rows bigint, train_auc double")
 
