@@ -247,14 +247,21 @@ def fit_vocabulary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab
 
 
+# Largest vocabulary, in bytes of term text, that is broadcast to the row counts.
+BROADCAST_VOCABULARY_BYTES = 64 * 1024 * 1024
+
+
 def _vocabulary_terms(spark: SparkSession, training: DataFrame) -> DataFrame:
     """The vocabulary as a one-column table, from the fitted vectorizer.
 
-    It is bounded by ``MAX_TERMS`` terms and already on the driver, so it is
-    broadcast to the per-row term counts.
+    It holds at most ``MAX_TERMS`` terms and is already on the driver, so its
+    size is known: it is broadcast when its text is small enough, and joined by
+    shuffle otherwise.
     """
-    model = ml.vocabulary_model(ml.fit_vocabulary(training))
-    return F.broadcast(spark.createDataFrame([(t,) for t in model.vocabulary], "term string"))
+    terms = ml.vocabulary_model(ml.fit_vocabulary(training)).vocabulary
+    table = spark.createDataFrame([(t,) for t in terms], "term string")
+    size = sum(len(t.encode("utf-8")) for t in terms)
+    return F.broadcast(table) if size <= BROADCAST_VOCABULARY_BYTES else table
 
 
 def _long_vectors(spark: SparkSession, rows: DataFrame, keep: list[str], training: DataFrame) -> DataFrame:

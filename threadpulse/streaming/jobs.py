@@ -38,19 +38,28 @@ def _append(df: DataFrame, sink: str, checkpoint: str, available_now: bool = Tru
     return writer.start(sink)
 
 
-def tokenize_stream(comments: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the four sanitized strings of every arriving comment to ``sink``."""
+def tokenize_stream(comments: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                    spread_to: int | None = None) -> StreamingQuery:
+    """Append the four sanitized strings of every arriving comment to ``sink``.
+
+    ``spread_to`` spreads each micro-batch over that many partitions before the
+    text work, for sources that arrive as a few large files.
+    """
+    if spread_to:
+        comments = comments.repartition(spread_to)
     tokens = sanitize(comments, "body", keep=["id", "retrieved_on"])
     return _append(tokens, sink, checkpoint, available_now)
 
 
 def score_stream(comments: DataFrame, model, submissions: DataFrame, sink: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, spread_to: int | None = None) -> StreamingQuery:
     """Score arriving comments with a fixed model and append the flagged corpus rows.
 
     Scoring happens before the stream-static join to the stories, as in the
-    batch job.
+    batch job. ``spread_to`` works as for ``tokenize_stream``.
     """
+    if spread_to:
+        comments = comments.repartition(spread_to)
     narrow = drop_marked(comments).select(
         F.col("id").alias("comment_id"), "link_id", F.col("author_flair_text").alias("state"),
         "created_utc", F.col("score").alias("c_score"), "body")

@@ -3,7 +3,8 @@
 Each runs its stream over everything that has arrived, then starts it again
 from the same checkpoint, as a restarted job would; the second run finds no new
 input, so the returned table shows that a restart neither loses nor repeats
-rows.
+rows. Each table arrives as one large file, so micro-batches are spread over the
+cluster's cores before the text work.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ def _twice(start) -> None:
 def stream_tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     base = session.fresh_path(spark, "stream-tokenize")
     source = table_pattern(data_dir, "comments")
-    _twice(lambda: st.tokenize_stream(st.read_stream(spark, source), f"{base}/table", f"{base}/checkpoint"))
+    cores = spark.sparkContext.defaultParallelism
+    _twice(lambda: st.tokenize_stream(st.read_stream(spark, source), f"{base}/table", f"{base}/checkpoint",
+                                      spread_to=cores))
     return spark.read.parquet(f"{base}/table")
 
 
@@ -33,8 +36,9 @@ def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     model = jobs.saved_or_trained(spark, data_dir)
     submissions = read_table(spark, data_dir, "submissions")
     source = table_pattern(data_dir, "comments")
+    cores = spark.sparkContext.defaultParallelism
     _twice(lambda: st.score_stream(st.read_stream(spark, source), model, submissions,
-                                   f"{base}/table", f"{base}/checkpoint"))
+                                   f"{base}/table", f"{base}/checkpoint", spread_to=cores))
     return spark.read.parquet(f"{base}/table")
 
 
