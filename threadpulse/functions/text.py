@@ -30,6 +30,10 @@ WHITESPACE_CHARS = (
 )
 WHITESPACE = f"[{WHITESPACE_CHARS}]"
 NON_WHITESPACE = f"[^{WHITESPACE_CHARS}]"
+# The same 29 characters as a plain string, for character-by-character mapping.
+WHITESPACE_LIST = "".join(chr(c) for c in [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
 # Boundary characters: sentence punctuation that n-grams never span.
 BOUNDARY_CHARS = "!?;:.,"
@@ -45,7 +49,7 @@ def _col(c: Column | str) -> Column:
 
 def map_whitespace_to_space(text: Column | str) -> Column:
     """Every Unicode white-space character becomes one space."""
-    return F.regexp_replace(_col(text), WHITESPACE, " ")
+    return F.translate(_col(text), WHITESPACE_LIST, " " * len(WHITESPACE_LIST))
 
 
 def normalize_breaks(text: Column | str) -> Column:
@@ -120,9 +124,14 @@ def fold_tokens(tokens: Column | str) -> Column:
     return F.filter(folded, lambda t: t != "")
 
 
+def tokens_of_clean(cleaned: Column | str) -> Column:
+    """Steps 4-6 on a text that has been through ``clean_text``."""
+    return fold_tokens(detach_punctuation(split_words(cleaned)))
+
+
 def tokenize(text: Column | str) -> Column:
     """Steps 1-6: the full token list of a text, punctuation tokens included."""
-    return fold_tokens(detach_punctuation(split_words(clean_text(text))))
+    return tokens_of_clean(clean_text(text))
 
 
 def word_gate(tokens: Column | str) -> Column:
@@ -178,8 +187,12 @@ def render(items: Column | str) -> Column:
 
 
 def split_on_whitespace(text: Column | str) -> Column:
-    """Split on runs of Unicode white space and drop empty pieces."""
-    return F.array_remove(F.split(_col(text), f"{WHITESPACE}+"), "")
+    """Split on runs of Unicode white space and drop empty pieces.
+
+    White space is first mapped to spaces character by character, so the split
+    is on a single literal character and needs no regular expression.
+    """
+    return F.array_remove(F.split(map_whitespace_to_space(text), " "), "")
 
 
 def term_bag(parsed: Column | str, unigrams: Column | str, bigrams: Column | str,

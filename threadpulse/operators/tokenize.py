@@ -28,8 +28,11 @@ def sanitize(df: DataFrame, text_col: str = "body", keep: list[str] | None = Non
     text = F.col(text_col)
     if whitespace_to_space:
         text = tx.map_whitespace_to_space(text)
-    staged = df.select(*keep, F.col(text_col).isNull().alias("_null"),
-                       tx.tokenize(text).alias("_tokens"))
+    # The regular expressions of steps 1-3 get their own projection, where they
+    # are compiled to code and evaluated once per row; the list functions that
+    # follow would otherwise evaluate them in interpreted mode, some twice.
+    staged = df.select(*keep, F.col(text_col).isNull().alias("_null"), tx.clean_text(text).alias("_clean"))
+    staged = staged.select(*keep, "_null", "_clean", tx.tokens_of_clean("_clean").alias("_tokens"))
     staged = staged.select(*keep, "_null", "_tokens", tx.word_gate("_tokens").alias("_gated"))
     staged = staged.select(*keep, "_null", "_tokens", "_gated", tx.pair_array("_gated").alias("_pairs"))
 
