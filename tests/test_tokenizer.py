@@ -13,8 +13,8 @@ from threadpulse.functions import text as tx
 from threadpulse.operators.tokenize import sanitize, with_terms
 from threadpulse.sources.tables import read_table
 
-from reference_tokenizer import sanitize as py_sanitize
-from reference_tokenizer import term_bag as py_terms
+from plain_tokenizer import sanitize as py_sanitize
+from plain_tokenizer import term_bag as py_terms
 
 # Hand-traced: input -> (parsed, unigrams, bigrams, trigrams), trailing spaces omitted.
 CASES = {

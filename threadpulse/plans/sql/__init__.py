@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in this folder."""
     folder = resources.files(__name__)
     return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
