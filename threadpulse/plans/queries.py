@@ -9,6 +9,7 @@ read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,7 +241,7 @@ def labelled_training_terms_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def fit_vocabulary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary terms and their labelled-row counts; an empty one is an error."""
-    vocab = ml.fit_vocabulary(ml.training_table(_labelled(spark, data_dir)))
+    vocab = ml.fit_vocabulary(_training(spark, data_dir))
     if vocab.isEmpty():
         raise ml.EmptyVocabularyError(
             f"no term occurs in at least {ml.MIN_DOCS} labelled comments")
@@ -278,15 +279,20 @@ def _long_vectors(spark: SparkSession, rows: DataFrame, keep: list[str], trainin
     return counted.select(*keep, "term", "count")
 
 
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows with terms, cached: the vocabulary and the vectors both read them."""
+    return ml.training_table(_labelled(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def vectorize_terms_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw term counts of labelled comments over the vocabulary, in long form."""
-    training = ml.training_table(_labelled(spark, data_dir))
+    training = _training(spark, data_dir)
     return _long_vectors(spark, training, ["id", "labeldjt"], training)
 
 
 def corpus_term_vectors_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw term counts of every corpus comment over the labelled vocabulary."""
-    training = ml.training_table(_labelled(spark, data_dir))
+    training = _training(spark, data_dir)
     corpus = pr.scoring_corpus(_comments(spark, data_dir), read_table(spark, data_dir, "submissions"))
     terms = with_terms(corpus, "body", keep=["comment_id"])
     return _long_vectors(spark, terms, ["comment_id"], training)
