@@ -158,12 +158,14 @@ def label_profile(labels: DataFrame, comments: DataFrame) -> DataFrame:
 
     ``rows``: label rows with the value; ``distinct_ids``: distinct non-NULL ids
     among them; ``matched``: rows whose id names a comment; ``class``: what the
-    value means. ``matched`` comes from a semi join against the comment ids, so
-    a re-crawled comment does not count a label twice.
+    value means. ``matched`` comes from a semi join against the distinct comment
+    ids, so a re-crawled comment does not count a label twice; deduplicating the
+    ids first (combined map-side) keeps a much-copied comment from loading one
+    task of the join.
     """
     counts = labels.groupBy("labeldjt").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("Input_id").alias("distinct_ids"))
-    ids = comments.select(F.col("id").alias("Input_id"))
+    ids = comments.select(F.col("id").alias("Input_id")).distinct()
     matched = (labels.join(ids, "Input_id", "left_semi")
                .groupBy("labeldjt").agg(F.count(F.lit(1)).alias("matched")))
     joined = counts.join(matched, counts["labeldjt"].eqNullSafe(matched["labeldjt"]), "left")
