@@ -32,8 +32,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
-
-def rows_of(df, *cols):
-    """Rows as sorted tuples, for order-free comparison."""
-    cols = cols or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)

@@ -10,7 +10,7 @@ from threadpulse.functions.scalar import epoch_to_day, label_class, strip_id_pre
 from threadpulse.operators import aggregate as agg
 from threadpulse.operators import prepare as pr
 
-from conftest import rows_of
+from table_rows import rows_of
 
 D = dt.date
 
@@ -157,3 +157,18 @@ def test_long_reports_key_formats(spark):
     long = {r.report: r.group_key for r in agg.long_reports(agg.all_reports(f)).collect()}
     assert long == {"overall": "all", "day": "2016-12-01", "state": "Ohio", "title": "t", "c_score": "3",
                     "s_score": "-4", "month": "2016-12", "top_pos": "t", "top_neg": "t"}
+
+
+def test_salted_join_equals_plain_join(spark):
+    # Made-up rows: one story holds most comments and has two crawled versions.
+    comments = spark.createDataFrame(
+        [(f"c{i}", "t3_hot" if i % 10 else f"t3_s{i % 7}") for i in range(600)] + [("dup", "t3_hot")] * 50,
+        "comment_id string, link_id string")
+    subs = spark.createDataFrame([("hot", "Megathread", 1), ("hot", "Megathread", 2)] +
+                                 [(f"s{i}", f"T{i}", i) for i in range(7)], "id string, title string, score long")
+    assert sorted(pr.hot_story_ids(comments)) == sorted([f"s{i}" for i in range(7)] + ["hot"])
+    hot = pr.hot_story_ids(comments, share=0.05)
+    assert hot == ["hot"]
+    plain = rows_of(pr.attach_stories(comments, subs))
+    salted = rows_of(pr.attach_stories(comments, subs, hot_ids=hot, buckets=8))
+    assert salted == plain and len(plain) == 2 * (540 + 50) + 60

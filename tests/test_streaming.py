@@ -14,7 +14,7 @@ from threadpulse.operators.tokenize import sanitize
 from threadpulse.sources.tables import read_table
 from threadpulse.streaming import jobs as st
 
-from conftest import rows_of
+from table_rows import rows_of
 
 DAY = 86400
 

@@ -78,18 +78,52 @@ def stories(submissions: DataFrame) -> DataFrame:
                               F.col("score").alias("s_score"))
 
 
-def attach_stories(df: DataFrame, submissions: DataFrame, link_col: str = "link_id") -> DataFrame:
+# A story is hot when it holds more than this share of the rows being joined, so
+# there are at most 1 / HOT_STORY_SHARE hot stories.
+HOT_STORY_SHARE = 0.01
+# Rows of a hot story are spread over this many join partitions.
+SALT_BUCKETS = 64
+
+
+def hot_story_ids(df: DataFrame, link_col: str = "link_id", share: float = HOT_STORY_SHARE) -> list[str]:
+    """Story ids (prefix stripped) that hold more than ``share`` of the rows of ``df``.
+
+    Reads only ``link_col``; the per-story counts are combined map-side, and at
+    most ``1 / share`` ids come back to the driver.
+    """
+    ids = df.select(strip_id_prefix(link_col).alias("story_id"))
+    total = ids.count()
+    if total == 0:
+        return []
+    counts = ids.where(F.col("story_id").isNotNull()).groupBy("story_id").agg(F.count(F.lit(1)).alias("n"))
+    return [r["story_id"] for r in counts.where(F.col("n") > share * total).select("story_id").collect()]
+
+
+def attach_stories(df: DataFrame, submissions: DataFrame, link_col: str = "link_id",
+                   hot_ids: list[str] | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
     """Join rows to their stories on ``link_col`` stripped of its prefix.
 
     The stripped id replaces ``link_col``. Repeated or re-crawled rows on either
     side multiply; rows whose story is missing drop. This is a shuffle join on
-    the story id (or a broadcast of the stories when adaptive execution measures
-    them small); a story holding a large share of all comments is split by
-    adaptive skew-join handling rather than landing in one task.
+    the story id, or a broadcast of the stories when adaptive execution measures
+    them small. With ``hot_ids`` (see ``hot_story_ids``) the rows of those
+    stories are spread over ``buckets`` salts and only those stories' rows are
+    copied once per salt, so a megathread never lands in one task even without
+    adaptive skew handling.
     """
     keyed = df.withColumn(link_col, strip_id_prefix(link_col))
-    joined = keyed.join(stories(submissions), F.col(link_col) == F.col("story_id"), "inner")
-    return joined.drop("story_id")
+    story_rows = stories(submissions)
+    if not hot_ids:
+        joined = keyed.join(story_rows, F.col(link_col) == F.col("story_id"), "inner")
+        return joined.drop("story_id")
+    hot = F.col(link_col).isin(list(hot_ids))
+    keyed = keyed.withColumn(
+        "_row_salt", F.when(hot, F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0)))
+    salts = F.when(F.col("story_id").isin(list(hot_ids)), F.sequence(F.lit(0), F.lit(buckets - 1)))
+    story_rows = story_rows.withColumn("_story_salt", F.explode(F.coalesce(salts, F.array(F.lit(0)))))
+    joined = keyed.join(story_rows, (F.col(link_col) == F.col("story_id"))
+                        & (F.col("_row_salt") == F.col("_story_salt")), "inner")
+    return joined.drop("story_id", "_row_salt", "_story_salt")
 
 
 def attach_submissions(comments: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from threadpulse import session
 from threadpulse.operators import aggregate as agg
 from threadpulse.operators import model as ml
-from threadpulse.operators.prepare import attach_labels, attach_stories, drop_marked
+from threadpulse.operators.prepare import attach_labels, attach_stories, drop_marked, hot_story_ids
 from threadpulse.operators.tokenize import with_terms
 from threadpulse.sources import reports as rp
 from threadpulse.sources.tables import read_labels, read_table
@@ -47,14 +47,19 @@ def train(comments: DataFrame, labels: DataFrame, cross_validation: bool = True)
 
 
 def score_corpus(model, comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Corpus rows with probabilities and flags, one per comment-story pair."""
+    """Corpus rows with probabilities and flags, one per comment-story pair.
+
+    Stories holding more than 1% of the comments are joined salted (see
+    ``attach_stories``); finding them reads only the ``link_id`` column.
+    """
     narrow = drop_marked(comments).select(
         F.col("id").alias("comment_id"), "link_id", F.col("author_flair_text").alias("state"),
         "created_utc", F.col("score").alias("c_score"), "body")
     probabilities = ml.score(model, with_terms(narrow, "body", keep=[
         "comment_id", "link_id", "state", "created_utc", "c_score"]))
     flagged = agg.apply_thresholds(probabilities)
-    return attach_stories(flagged, submissions).select(*SCORED_COLUMNS, "p_pos", "p_neg")
+    hot = hot_story_ids(comments)
+    return attach_stories(flagged, submissions, hot_ids=hot).select(*SCORED_COLUMNS, "p_pos", "p_neg")
 
 
 def models_path(spark: SparkSession, data_dir: str) -> str:
