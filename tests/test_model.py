@@ -7,7 +7,6 @@ import random
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from threadpulse.operators import model as ml
 

@@ -7,7 +7,6 @@ import os
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from threadpulse.functions import text as tx
 from threadpulse.operators.tokenize import sanitize, with_terms
