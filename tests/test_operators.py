@@ -172,3 +172,17 @@ def test_salted_join_equals_plain_join(spark):
     plain = rows_of(pr.attach_stories(comments, subs))
     salted = rows_of(pr.attach_stories(comments, subs, hot_ids=hot, buckets=8))
     assert salted == plain and len(plain) == 2 * (540 + 50) + 60
+
+
+def test_salted_join_on_real_tables_keeps_every_pair(spark, data_root):
+    import os
+
+    from threadpulse.sources.tables import read_table
+    folder = os.path.join(data_root, "sf0.01")
+    comments = read_table(spark, folder, "comments").select(
+        F.col("id").alias("comment_id"), "link_id", "created_utc")
+    subs = read_table(spark, folder, "submissions")
+    hot = pr.hot_story_ids(comments)
+    assert len(hot) >= 1
+    plain = rows_of(pr.attach_stories(comments, subs))
+    assert rows_of(pr.attach_stories(comments, subs, hot_ids=hot)) == plain
