@@ -41,7 +41,7 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, Words]:
     lengths = words.ends - words.starts + 1
     plain[np.arange(int(place[-1])) + np.repeat(text_of, lengths)] = data[kept]
     starts = starts + text_of
-    return plain, Words(plain, starts, starts + lengths, words.first)
+    return plain, Words(plain, starts, starts + lengths, words.first, words.begins)
 
 
 def block_at(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:

@@ -25,12 +25,14 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
 @dataclass
 class Words:
-    """Words of several texts. ``first[i]`` and ``first[i + 1]`` bound those of text i."""
+    """Words of several texts: ``data[starts[j]:ends[j]]`` is one. ``first[i]`` and
+    ``first[i + 1]`` bound those of text i, which begins at ``begins[i]``."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    begins: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -62,7 +64,7 @@ def find_words(texts: pa.Array, is_word: np.ndarray, bytes_as: np.ndarray | None
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     begins = np.concatenate(([0], np.cumsum(sizes + 1)))
-    return Words(data, starts, ends, np.searchsorted(starts, begins))
+    return Words(data, starts, ends, np.searchsorted(starts, begins), begins)
 
 
 @lru_cache(maxsize=2)
