@@ -6,18 +6,11 @@ place, within their first 13 words, that is such a position in both texts. Hashi
 words from these anchors only (4 of 13 positions) therefore meets every repeated passage.
 Around each anchor that occurs twice, the search extends to all 20-word windows that hold
 it, and compares those.
-
-Documents are packed into blocks of a few MB, written once. Blocks ask questions about
-sorted lists of hashes (does it occur in another block? in an earlier document?) and get one
-bit an entry back, so little but the texts themselves crosses the network. A block asks
-about each distinct hash once, however often a passage occurs in it.
 """
 
 from __future__ import annotations
 
-import math
-import secrets
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,43 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadpulse.llm.tables import map_batches, read_llm_table, staged
-from threadpulse.llm.wordarrays import SPACES, Words, find_words, slices, span_hashes, word_bytes, word_hashes
+from threadpulse.llm import blocks as bl
+from threadpulse.llm.tables import map_batches, read_llm_table
+from threadpulse.llm.wordarrays import SPACES, find_words, span_hashes, word_bytes, word_hashes
 
 WINDOW, PERIOD, COVER = 20, 13, (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
-BLOCK_BYTES = 4 << 20
-PART_HASHES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
-def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents in order of doc_id (NULL last), compressed."""
-    for batch in batches:
-        for part in slices(batch, "text", BLOCK_BYTES):
-            part = part.take(pc.sort_indices(part.column("doc_id")))
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_batch(part)
-            n_words = int(words_of(part).first[-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([secrets.randbits(62)]), pa.array([n_words]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
-                names=["block", "n_words", "docs"])
-
-
-def unpack(payload: pa.Scalar) -> pa.RecordBatch:
-    return next(iter(pa.ipc.open_stream(payload.as_buffer())))
-
-
-def words_of(docs: pa.RecordBatch) -> Words:
-    return find_words(docs.column("text"), word_bytes(SPACES))
-
-
 class Block:
     """The words of a block and the hashes it asks about."""
 
     def __init__(self, docs: pa.RecordBatch) -> None:
-        self.docs, self.words = docs, words_of(docs)
+        self.docs, self.words = docs, find_words(docs.column("text"), word_bytes(SPACES))
         self.hashes = word_hashes(self.words)
         first, counts = self.words.first, self.words.counts
         self.row = np.repeat(np.arange(len(counts)), counts)
@@ -73,13 +43,10 @@ class Block:
         at = np.flatnonzero(np.isin(self.place % PERIOD, COVER) & (self.left >= ANCHOR))
         return at, span_hashes(self.hashes, at, at + ANCHOR)
 
-    def repeated_in_block(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return np.unique(hashes, return_inverse=True, return_counts=True)
-
     def windows(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the windows around anchors that occur more than once."""
         at, hashes = self.anchors()
-        _, which, times = self.repeated_in_block(hashes)
+        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
         twice = at[(elsewhere | (times > 1))[which]]
         change = np.zeros(len(self.place) + 1, np.int64)
         np.add.at(change, twice - np.minimum(PERIOD - 1, self.place[twice]), 1)
@@ -101,58 +68,22 @@ class Block:
         return pc.fill_null(self.docs.column("doc_id").cast(pa.int64()), int(NO_ID)).to_numpy(zero_copy_only=False)
 
 
-def answer_bits(answers: pa.Scalar) -> np.ndarray:
-    """One array from the answers of all parts, which are in order of the hashes."""
-    bits = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["n"]) for a in answers.as_py() or []]
-    return np.concatenate(bits).astype(bool) if bits else np.empty(0, bool)
-
-
-def by_part(block: int, part_bits: int, hashes: np.ndarray, ids: np.ndarray | None) -> pa.RecordBatch:
-    """Rows of one part each, a part being a range of hashes. Anchors send the 32 bits after
-    those of the part: a wrong match only makes the search look at a few windows more."""
-    cuts = np.searchsorted(hashes, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits))
-    sent = hashes if ids is not None else ((hashes << np.uint64(part_bits)) >> np.uint64(32)).astype(np.uint32)
-    none = np.empty((len(cuts) + 1, 0), np.int64)
-    rows = [(k, h.tobytes(), i.tobytes()) for k, (h, i) in enumerate(zip(
-        np.split(sent, cuts), none if ids is None else np.split(ids, cuts))) if len(h)]
-    parts, packed, packed_ids = zip(*rows) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(parts, pa.int32()), pa.array([block] * len(parts), pa.int64()), pa.array(packed, pa.binary()),
-         pa.array(packed_ids, pa.binary())], names=["part", "block", "hashes", "ids"])
-
-
-def answer(width: type, earlier: bool) -> Callable[[pa.Table], pa.Table]:
-    """Function that marks, for one range of hashes, those of other blocks (or of an earlier
-    document in another block)."""
-
-    def judge(asked: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x.as_buffer(), width) for x in asked.column("hashes")]
-        sizes = np.array([len(x) for x in lists])
-        hashes, block = np.concatenate(lists), np.repeat(asked.column("block").to_numpy(), sizes)
-        if earlier:
-            ids = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in asked.column("ids")])
-            order = np.lexsort((block, ids, hashes))
-        else:
-            order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        marked = np.zeros(len(hashes), bool)
-        marked[order[1:]] = same
-        if not earlier:
-            marked[order[:-1]] |= same
-        bits = [np.packbits(x).tobytes() for x in np.split(marked, np.cumsum(sizes)[:-1])]
-        return pa.table({"block": asked.column("block"), "part": asked.column("part"),
-                         "bits": pa.array(bits, pa.binary()), "n": pa.array(sizes, pa.int32())})
-
-    return judge
-
-
-def ask(blocks: DataFrame, question: Callable, earlier: bool, name: str) -> DataFrame:
-    """(block, answers): the answers to each block's question, in order of its hashes."""
-    asked = map_batches(blocks, question, "part int, block long, hashes binary, ids binary")
-    answers = asked.groupBy("part").applyInArrow(
-        answer(np.uint64 if earlier else np.uint32, earlier), "block long, part int, bits binary, n int")
-    return staged(answers.groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("part", "bits", "n"))).alias(name)), name)
+def occurs_elsewhere(asked: pa.Table) -> np.ndarray:
+    """Which anchors other blocks have too, by 32 bits of their hashes besides the range's own.
+    A wrong match only makes the search look at a few windows more."""
+    hashes, _ = bl.joined(asked.column("hashes"), np.uint32)
+    _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    return times[which] > 1
+
+
+def occurs_earlier(asked: pa.Table) -> np.ndarray:
+    """Which windows other blocks have in a document with a smaller id."""
+    hashes, sizes = bl.joined(asked.column("hashes"), np.uint64)
+    ids, _ = bl.joined(asked.column("more"), np.int64)
+    order = np.lexsort((np.repeat(asked.column("block").to_numpy(), sizes), ids, hashes))
+    again = np.zeros(len(hashes), bool)
+    again[order[1:]] = hashes[order][1:] == hashes[order][:-1]
+    return again
 
 
 def cut(text: bytes, starts: np.ndarray, gone: np.ndarray) -> str:
@@ -175,30 +106,31 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     names. Texts under 20 words, empty and NULL texts stay as they are.
     """
     docs = docs.drop("n_words", "n_removed")
-    blocks = staged(map_batches(docs, pack, "block long, n_words long, docs binary"), "text-blocks")
-    total = blocks.agg(F.sum("n_words")).first()[0] or 0
-    part_bits = max(6, math.ceil(math.log2(max(1, total * len(COVER) / PERIOD / PART_HASHES))))
+    blocks = bl.pack_documents(docs)
+    bits = bl.range_bits((blocks.agg(F.sum("n_words")).first()[0] or 0) * len(COVER) / PERIOD)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload in zip(batch.column("block").to_pylist(), batch.column("docs")):
-                yield by_part(number, part_bits, np.unique(Block(unpack(payload)).anchors()[1]), None)
+                hashes = np.unique(Block(bl.unpack(payload)).anchors()[1])
+                rest = ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
+                yield bl.questions(number, bits, hashes, rest)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, payload, elsewhere in zip(batch.column("block").to_pylist(), batch.column("docs"), batch.column("elsewhere")):
-                block = Block(unpack(payload))
-                starts, hashes = block.windows(answer_bits(elsewhere))
+            for number, payload, said in zip(*map(batch.column, ("block", "docs", "elsewhere"))):
+                block = Block(bl.unpack(payload))
+                starts, hashes = block.windows(bl.read_answers(said, bool))
                 distinct, first = np.unique(hashes, return_index=True)
-                yield by_part(number, part_bits, distinct, block.ids()[block.row[starts[first]]])
+                yield bl.questions(number.as_py(), bits, distinct, distinct, block.ids()[block.row[starts[first]]])
 
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for payload, elsewhere, earlier in zip(batch.column("docs"), batch.column("elsewhere"), batch.column("earlier")):
-                block = Block(unpack(payload))
-                gone = block.removed(answer_bits(elsewhere), answer_bits(earlier))
+            for payload, *said in zip(*map(batch.column, ("docs", "elsewhere", "earlier"))):
+                block = Block(bl.unpack(payload))
+                gone = block.removed(*[bl.read_answers(x, bool) for x in said])
                 words, texts = block.words, block.docs.column("text").to_pylist()
                 removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[words.first])
                 for row in np.flatnonzero(removed):
@@ -210,9 +142,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                     [*columns, pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64())],
                     names=[*block.docs.schema.names, "n_words", "n_removed"])
 
-    elsewhere = ask(blocks, anchors, False, "elsewhere")
-    known = blocks.join(elsewhere, "block", "left")
-    earlier = ask(known, windows, True, "earlier")
+    known = blocks.join(bl.ask(blocks, anchors, occurs_elsewhere, "elsewhere"), "block", "left")
+    earlier = bl.ask(known, windows, occurs_earlier, "earlier")
     return map_batches(known.join(earlier, "block", "left"), keep, T.StructType(docs.schema.fields + fields))
 
 

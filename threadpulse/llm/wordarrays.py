@@ -75,7 +75,7 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+def byte_values() -> np.ndarray:
     return np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -92,7 +92,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    return span_hashes(_byte_values()[words.data], words.starts, words.ends)
+    return span_hashes(byte_values()[words.data], words.starts, words.ends)
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
