@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.scalar import epoch_to_day, month_of, year_of
@@ -97,12 +97,16 @@ def day_span(daily: DataFrame) -> DataFrame:
 def daily_series(daily: DataFrame) -> DataFrame:
     """One row per calendar day from the first to the last day, gaps as NULL.
 
-    Days are matched by date, never by position. The calendar holds one row per
-    day of the span, so it stays small whatever the corpus size.
+    Each day brings the missing days up to the next one with it, so the daily table is
+    read once. It has one row per day, so its window stays small whatever the corpus size.
     """
-    calendar = day_span(daily).select(
-        F.explode(F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    return calendar.join(daily.select("day", "pos", "neg"), "day", "left")
+    days = daily.where("day IS NOT NULL").select("day", "pos", "neg").withColumn(
+        "next", F.lead("day").over(Window.orderBy("day")))
+    gap = F.when(F.datediff("next", "day") > 1,
+                 F.sequence(F.date_add("day", 1), F.date_sub("next", 1), F.expr("INTERVAL 1 DAY")))
+    missing = F.transform(F.coalesce(gap, F.array().cast("array<date>")), lambda d: F.struct(
+        d.alias("day"), F.lit(None).cast("double").alias("pos"), F.lit(None).cast("double").alias("neg")))
+    return days.select(F.inline(F.concat(F.array(F.struct("day", "pos", "neg")), missing)))
 
 
 def net_sentiment(report: DataFrame) -> DataFrame:
@@ -110,6 +114,28 @@ def net_sentiment(report: DataFrame) -> DataFrame:
     return report.withColumn("difference", F.col("pos") - F.col("neg"))
 
 
+def threshold_sweep(scored: DataFrame, thresholds: list[str]) -> DataFrame:
+    """Per polarity and threshold, how many rows have a probability strictly above it.
+
+    All thresholds are counted in one pass over ``p_pos`` and ``p_neg``."""
+    cells = [(polarity, column, t) for polarity, column in (("positive", "p_pos"), ("negative", "p_neg")) for t in thresholds]
+    counted = scored.agg(F.count("*").alias("comments"), F.array(*[F.struct(
+        F.lit(polarity).alias("polarity"), F.lit(t).cast("decimal(3,2)").alias("threshold"),
+        F.count_if(F.col(column) > float(t)).alias("flagged")) for polarity, column, t in cells]).alias("cells"))
+    return counted.select("comments", F.inline("cells")).select(
+        "polarity", "threshold", "comments", "flagged", F.try_divide("flagged", "comments").alias("share"))
+
+
+def label_agreement(scored: DataFrame, pos: float = POS_THRESHOLD, neg: float = NEG_THRESHOLD) -> DataFrame:
+    """Per polarity, how often flags equal the hand labels ``positive`` and ``negative``."""
+    flagged = apply_thresholds(scored, pos, neg)
+    rows = [F.struct(F.lit(label).alias("polarity"), F.count("*").alias("test_rows"),
+                     F.avg((F.col(flag) == F.col(label)).cast("int")).alias("agreement"),
+                     F.avg(label).alias("labelled_share"), F.avg(flag).alias("flagged_share"))
+            for label, flag in (("positive", "pos"), ("negative", "neg"))]
+    return flagged.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def attach_regions(state_report: DataFrame, regions: DataFrame) -> DataFrame:
     """Every region row with the shares of the state whose lower-cased name matches.
 

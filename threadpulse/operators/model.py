@@ -10,6 +10,7 @@ stages read ``terms`` and write ``features``, ``pos_probability`` and
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,7 +35,7 @@ REG_PARAM = 1.0
 MAX_ITER = 10
 FOLDS = 5
 # Cached training vectors are split into partitions of about this many rows.
-ROWS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 4_000
 
 POLARITIES = {"positive": "pos", "negative": "neg"}
 
@@ -60,8 +61,11 @@ def fit_vocabulary(training: DataFrame, min_docs: int = MIN_DOCS,
     docs = (training.select(F.explode(F.array_distinct(terms_col)).alias("term"))
             .groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"))
             .where(F.col("doc_count") >= min_docs))
-    if docs.count() <= max_terms:
+    found = docs.count()
+    if found <= max_terms:
         return docs
+    warnings.warn(f"{found - max_terms} of {found} terms are left out of the vocabulary; raise max_terms to keep them",
+                  stacklevel=2)
     occurrences = (training.select(F.explode(terms_col).alias("term"))
                    .groupBy("term").agg(F.count(F.lit(1)).alias("occurrences")))
     ranked = docs.join(occurrences, "term")
@@ -134,8 +138,13 @@ def cross_validate(vectors: DataFrame, polarity: str, grid=(REG_PARAM,), folds:
     """Pick the regularization by mean fold AUC, then refit on all of ``vectors``.
 
     ``vectors`` needs a ``fold`` column (see ``with_folds``). Returns the refitted
-    model and a list of (reg_param, mean_auc).
+    model and a list of (reg_param, mean_auc). If a fold lacks a class, its area is
+    undefined: every mean_auc is None then, and the first value of ``grid`` is taken.
     """
+    classes = vectors.groupBy("fold").agg(F.min(polarity).alias("low"), F.max(polarity).alias("high")).collect()
+    defined = len(classes) == folds and all(r["low"] != r["high"] for r in classes)
+    if not defined:
+        return train_polarity(vectors, polarity, grid[0]), [(float(value), None) for value in grid]
     lr = classifier(polarity)
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
     cv = CrossValidator(estimator=lr, estimatorParamMaps=params, evaluator=evaluator(polarity),
@@ -197,7 +206,7 @@ def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> i
 
 
 def train_models(labelled: DataFrame, cross_validation: bool = True, seed: int = 2017,
-                 grid=(REG_PARAM,), with_train_auc: bool = False) -> TrainedModels:
+                 grid=(REG_PARAM,), with_train_auc: bool = False, max_terms: int = MAX_TERMS) -> TrainedModels:
     """Fit the vocabulary on all labelled rows, then both classifiers on the train half.
 
     The split is a seeded hash of the comment id, shared by both polarities. With
@@ -214,7 +223,7 @@ def train_models(labelled: DataFrame, cross_validation: bool = True, seed: int =
     training = training_table(labelled).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = None
     try:
-        vocab = fit_vocabulary(training)
+        vocab = fit_vocabulary(training, max_terms=max_terms)
         vectorizer = vocabulary_model(vocab)
         vectors = with_folds(assign_half(vectorizer.transform(training), seed=seed), seed=seed)
         vectors = vectors.select("id", "features", "positive", "negative", "half", "fold")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.scalar import (
+    epoch_to_day,
     is_negative_label, is_positive_label, label_class, strip_id_prefix)
 
 # The 50 US state names and the District of Columbia, in their usual spelling.
@@ -117,8 +118,10 @@ def attach_stories(df: DataFrame, submissions: DataFrame, link_col: str = "link_
         joined = keyed.join(story_rows, F.col(link_col) == F.col("story_id"), "inner")
         return joined.drop("story_id")
     hot = F.col(link_col).isin(list(hot_ids))
+    # Salted by the row's own values, so a task that runs again deals its rows as before.
+    plain = [c for c, kind in keyed.dtypes if kind in ("string", "bigint", "int", "double", "date")]
     keyed = keyed.withColumn(
-        "_row_salt", F.when(hot, F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0)))
+        "_row_salt", F.when(hot, F.pmod(F.xxhash64(*plain), F.lit(buckets))).otherwise(F.lit(0)))
     salts = F.when(F.col("story_id").isin(list(hot_ids)), F.sequence(F.lit(0), F.lit(buckets - 1)))
     story_rows = story_rows.withColumn("_story_salt", F.explode(F.coalesce(salts, F.array(F.lit(0)))))
     joined = keyed.join(story_rows, (F.col(link_col) == F.col("story_id"))
@@ -131,7 +134,7 @@ def attach_submissions(comments: DataFrame, submissions: DataFrame) -> DataFrame
     c = comments.select(F.col("id").alias("comment_id"), "link_id", "created_utc", "body",
                         F.col("author_flair_text").alias("state"),
                         F.col("score").alias("c_score"))
-    return attach_stories(c, submissions).select(
+    return attach_stories(c, submissions, hot_ids=hot_story_ids(comments)).select(
         "comment_id", "link_id", "created_utc", "body", "state", "c_score", "title", "s_score")
 
 
@@ -144,7 +147,7 @@ def scoring_corpus(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     c = drop_marked(comments).select(
         F.col("id").alias("comment_id"), "link_id", F.col("author_flair_text").alias("state"),
         "created_utc", "body", F.col("score").alias("c_score"))
-    return attach_stories(c, submissions).select(
+    return attach_stories(c, submissions, hot_ids=hot_story_ids(comments)).select(
         "comment_id", "link_id", "state", "created_utc", "body", "title", "c_score", "s_score")
 
 
@@ -193,13 +196,13 @@ def label_profile(labels: DataFrame, comments: DataFrame) -> DataFrame:
     ``rows``: label rows with the value; ``distinct_ids``: distinct non-NULL ids
     among them; ``matched``: rows whose id names a comment; ``class``: what the
     value means. ``matched`` comes from a semi join against the distinct comment
-    ids, so a re-crawled comment does not count a label twice; deduplicating the
-    ids first (combined map-side) keeps a much-copied comment from loading one
-    task of the join.
+    ids, so a re-crawled comment does not count a label twice. Only comment ids that
+    have a label are deduplicated: labels are few beside comments.
     """
     counts = labels.groupBy("labeldjt").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("Input_id").alias("distinct_ids"))
-    ids = comments.select(F.col("id").alias("Input_id")).distinct()
+    labelled = labels.select("Input_id").distinct()
+    ids = comments.select(F.col("id").alias("Input_id")).join(labelled, "Input_id", "left_semi").distinct()
     matched = (labels.join(ids, "Input_id", "left_semi")
                .groupBy("labeldjt").agg(F.count(F.lit(1)).alias("matched")))
     joined = counts.join(matched, counts["labeldjt"].eqNullSafe(matched["labeldjt"]), "left")
@@ -207,3 +210,21 @@ def label_profile(labels: DataFrame, comments: DataFrame) -> DataFrame:
         counts["labeldjt"], "rows", "distinct_ids",
         F.coalesce(matched["matched"], F.lit(0)).alias("matched"),
         label_class(counts["labeldjt"]).alias("class"))
+
+
+def losses_by_month(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per UTC month, how many comments each preparation step removes, and how many are scored.
+
+    A comment counts under the first step that removes it: no story, no body, a quote, a
+    marker. Stories are reduced to distinct ids, so a re-crawled story doesn't count twice.
+    """
+    ids = submissions.select(F.col("id").alias("story")).where("story IS NOT NULL").distinct()
+    steps = comments.select("id", "created_utc", strip_id_prefix("link_id").alias("link"), "body").join(
+        ids, F.col("link") == F.col("story"), "left")
+    outcome = (F.when(F.col("story").isNull(), "no_story").when(F.col("body").isNull(), "no_body")
+               .when(F.col("body").contains("&gt;"), "quote").when(F.col("body").contains("\\s"), "marker")
+               .otherwise("scored"))
+    day = epoch_to_day("created_utc")
+    counts = steps.groupBy(F.year(day).alias("year"), F.month(day).alias("month"), outcome.alias("outcome")).agg(
+        F.count("*").alias("rows"), F.countDistinct("id").alias("ids"))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("year", "month")))

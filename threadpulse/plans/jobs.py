@@ -41,25 +41,27 @@ def load_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def train(comments: DataFrame, labels: DataFrame, cross_validation: bool = True) -> ml.TrainedModels:
-    """Both classifiers from the labelled comments."""
-    return ml.train_models(attach_labels(labels, comments), cross_validation=cross_validation)
+def train(comments: DataFrame, labels: DataFrame, cross_validation: bool = True, **settings) -> ml.TrainedModels:
+    """Both classifiers from the labelled comments; ``settings`` as for ``train_models``,
+    such as ``grid`` (regularization values to choose from) and ``max_terms``."""
+    return ml.train_models(attach_labels(labels, comments), cross_validation=cross_validation, **settings)
 
 
-def score_corpus(model, comments: DataFrame, submissions: DataFrame) -> DataFrame:
+def score_corpus(model, comments: DataFrame, submissions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Corpus rows with probabilities and flags, one per comment-story pair.
 
     Stories holding more than 1% of the comments are joined salted (see
-    ``attach_stories``); finding them reads only the ``link_id`` column.
+    ``attach_stories``); finding them reads only the ``link_id`` column. ``keep`` names
+    further comment columns to carry along.
     """
     narrow = drop_marked(comments).select(
         F.col("id").alias("comment_id"), "link_id", F.col("author_flair_text").alias("state"),
-        "created_utc", F.col("score").alias("c_score"), "body")
+        "created_utc", F.col("score").alias("c_score"), "body", *keep)
     probabilities = ml.score(model, with_terms(narrow, "body", keep=[
-        "comment_id", "link_id", "state", "created_utc", "c_score"]))
+        "comment_id", "link_id", "state", "created_utc", "c_score", *keep]))
     flagged = agg.apply_thresholds(probabilities)
     hot = hot_story_ids(comments)
-    return attach_stories(flagged, submissions, hot_ids=hot).select(*SCORED_COLUMNS, "p_pos", "p_neg")
+    return attach_stories(flagged, submissions, hot_ids=hot).select(*SCORED_COLUMNS, "p_pos", "p_neg", *keep)
 
 
 def models_path(spark: SparkSession, data_dir: str) -> str:
@@ -88,12 +90,13 @@ def train_sentiment_models(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def saved_or_trained(spark: SparkSession, data_dir: str, model_path: str | None = None):
-    """Load the saved models, training and saving them first if there are none."""
+    """Load the saved models, training and saving them first if there are none.
+
+    Only a missing folder leads to training: models that can't be read are an error."""
     path = model_path or models_path(spark, data_dir)
-    try:
+    if session.path_exists(spark, path):
         return ml.load_model(path)
-    except Exception:
-        return train_and_save(spark, data_dir, path).model
+    return train_and_save(spark, data_dir, path).model
 
 
 def score_comments_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -128,9 +131,15 @@ def sentiment_report_job(spark: SparkSession, data_dir: str, out_dir: str | None
     (score_corpus(trained.model, inputs["comments"], inputs["submissions"])
      .select(*SCORED_COLUMNS).write.mode("errorifexists").parquet(scored_path))
     scored = spark.read.parquet(scored_path)
-    reports = agg.all_reports(scored)
-    write_reports(reports, f"{out}/reports")
-    return agg.long_reports(reports)
+    # Kept while they are written, so that each grouping runs once.
+    reports = {name: report.persist() for name, report in agg.all_reports(scored).items()}
+    try:
+        write_reports(reports, f"{out}/reports")
+        agg.long_reports(reports).write.mode("errorifexists").parquet(f"{out}/all")
+    finally:
+        for report in reports.values():
+            report.unpersist()
+    return spark.read.parquet(f"{out}/all")
 
 
 def daily_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,17 +158,20 @@ def upsert_scored_comments(spark: SparkSession, model, stored: DataFrame, change
                            submissions: DataFrame, out_path: str) -> DataFrame:
     """Rescore changed comments and merge them into the stored scored table by id.
 
-    Every stored row of a changed comment id is replaced by the rescored rows of
-    its newest version (one per matching story); other rows stay. The merged
-    table is written as a new version at ``out_path`` and returned, read back.
-    Changed comments arrive as crawled rows; only the newest version of each id
-    is scored.
+    ``stored`` has the scored columns and ``retrieved_on``, when the scored version was
+    crawled. Of each changed comment, the newest version is scored if it is newer than what
+    is stored, and replaces it; so late arrivals of old versions and repeated merges
+    change nothing, and new comments are added. Other rows stay. The merged table is
+    written as a new version at ``out_path`` and returned, read back. A comment that the
+    corpus rules drop has no row, so an older version of it would be taken as new.
     """
     from threadpulse.operators.prepare import latest_versions
 
+    known = stored.groupBy("comment_id").agg(F.max("retrieved_on").alias("known"))
     newest = latest_versions(changed_comments)
-    rescored = score_corpus(model, newest, submissions).select(*SCORED_COLUMNS)
-    ids = newest.select(F.col("id").alias("comment_id"))
-    kept = stored.select(*SCORED_COLUMNS).join(ids, "comment_id", "left_anti")
-    kept.unionByName(rescored).write.mode("errorifexists").parquet(out_path)
+    newer = newest.join(known, F.col("id") == F.col("comment_id"), "left").where(
+        "known IS NULL OR retrieved_on > known").select(*newest.columns)
+    rescored = score_corpus(model, newer, submissions, keep=("retrieved_on",)).select(*SCORED_COLUMNS, "retrieved_on")
+    kept = stored.join(newer.select(F.col("id").alias("comment_id")), "comment_id", "left_anti")
+    kept.select(*rescored.columns).unionByName(rescored).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -328,6 +328,23 @@ def score_probabilities_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("comment_id", "p_pos", "p_neg")
 
 
+def threshold_sweep_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the corpus that each classifier flags at thresholds from 0.05 to 0.95."""
+    return agg.threshold_sweep(score_probabilities_query(spark, data_dir), [f"{n / 100:.2f}" for n in range(5, 100, 5)])
+
+
+def label_agreement_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the job's cut-offs reproduce the hand labels of held-out comments."""
+    labelled = _labelled(spark, data_dir)
+    model = ml.train_models(labelled, cross_validation=False).model
+    test = pr.assign_half(ml.training_table(labelled)).where("half = 'test'")
+    return agg.label_agreement(ml.score(model, test, keep=["positive", "negative"]))
+
+
+def corpus_losses_by_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.losses_by_month(read_table(spark, data_dir, "comments"), read_table(spark, data_dir, "submissions"))
+
+
 def save_and_reload_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save vocabulary and classifiers together, reload, and compare scores."""
     inputs = jobs.load_inputs(spark, data_dir)

@@ -76,6 +76,12 @@ def stable_path(spark: SparkSession, name: str, *parts: str) -> str:
     return f"{work_dir(spark)}/threadpulse/{name}-{digest}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever store it names. Other errors of the store are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition a scan that yields fewer partitions than the cluster has cores.
 
