@@ -10,6 +10,7 @@ read back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,7 +242,7 @@ def labelled_training_terms_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def fit_vocabulary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary terms and their labelled-row counts; an empty one is an error."""
-    vocab = ml.fit_vocabulary(_training(spark, data_dir))
+    vocab = ml.fit_vocabulary(ml.training_table(_labelled(spark, data_dir)))
     if vocab.isEmpty():
         raise ml.EmptyVocabularyError(
             f"no term occurs in at least {ml.MIN_DOCS} labelled comments")
@@ -252,50 +253,52 @@ def fit_vocabulary_query(spark: SparkSession, data_dir: str) -> DataFrame:
 BROADCAST_VOCABULARY_BYTES = 64 * 1024 * 1024
 
 
-def _vocabulary_terms(spark: SparkSession, training: DataFrame) -> DataFrame:
-    """The vocabulary as a one-column table, from the fitted vectorizer.
-
-    It holds at most ``MAX_TERMS`` terms and is already on the driver, so its
-    size is known: it is broadcast when its text is small enough, and joined by
-    shuffle otherwise.
-    """
-    terms = ml.vocabulary_model(ml.fit_vocabulary(training)).vocabulary
-    table = spark.createDataFrame([(t,) for t in terms], "term string")
-    size = sum(len(t.encode("utf-8")) for t in terms)
-    return F.broadcast(table) if size <= BROADCAST_VOCABULARY_BYTES else table
+def _vectorizer(training: DataFrame) -> CountVectorizerModel:
+    """The vectorizer fitted on labelled rows, which are cached only while it is fitted."""
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return ml.vocabulary_model(ml.fit_vocabulary(training))
+    finally:
+        training.unpersist()
 
 
-def _long_vectors(spark: SparkSession, rows: DataFrame, keep: list[str], training: DataFrame) -> DataFrame:
-    """One row per input row and vocabulary term in its bag, with the term's count.
+def _long_vectors(vectors: DataFrame, keep: list[str], vectorizer: CountVectorizerModel) -> DataFrame:
+    """One row per input row and vocabulary term in its ``features``, with the term's count.
 
-    Each input row gets its own key so that repeated rows stay separate; the
-    terms are exploded, filtered by a broadcast of the bounded vocabulary and
-    counted per row, combining map-side before the shuffle.
+    The vectorizer has counted the terms of each row, so nothing is shuffled to count them.
+    Its vocabulary is on the driver and has at most ``MAX_TERMS`` terms: it is broadcast to
+    name them when its text is small enough, and joined by shuffle otherwise.
     """
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", *keep, F.explode("terms").alias("term"))
-    known = exploded.join(_vocabulary_terms(spark, training), "term")
-    counted = known.groupBy("_row", *keep, "term").agg(F.count(F.lit(1)).alias("count"))
-    return counted.select(*keep, "term", "count")
-
-
-def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled rows with terms, cached: the vocabulary and the vectors both read them."""
-    return ml.training_table(_labelled(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    terms = vectorizer.vocabulary
+    names = vectors.sparkSession.createDataFrame(list(enumerate(terms)), "index int, term string")
+    if sum(len(t.encode("utf-8")) for t in terms) <= BROADCAST_VOCABULARY_BYTES:
+        names = F.broadcast(names)
+    counts = vectors.select(*keep, F.unwrap_udt("features").alias("v")).select(
+        *keep, F.explode(F.arrays_zip("v.indices", "v.values")).alias("t"))
+    return (counts.select(*keep, F.col("t.indices").alias("index"), F.col("t.values").cast("long").alias("count"))
+            .join(names, "index").select(*keep, "term", "count"))
 
 
 def vectorize_terms_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw term counts of labelled comments over the vocabulary, in long form."""
-    training = _training(spark, data_dir)
-    return _long_vectors(spark, training, ["id", "labeldjt"], training)
+    training = ml.training_table(_labelled(spark, data_dir))
+    vectorizer = _vectorizer(training)
+    return _long_vectors(vectorizer.transform(training), ["id", "labeldjt"], vectorizer)
+
+
+def _terms_to_score(comments: DataFrame) -> DataFrame:
+    """Terms of the comments to score, before they are joined to stories: bodies aren't shuffled."""
+    narrow = pr.drop_marked(comments).select(F.col("id").alias("comment_id"), "link_id", "body")
+    return with_terms(narrow, "body", keep=["comment_id", "link_id"])
 
 
 def corpus_term_vectors_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw term counts of every corpus comment over the labelled vocabulary."""
-    training = _training(spark, data_dir)
-    corpus = pr.scoring_corpus(_comments(spark, data_dir), read_table(spark, data_dir, "submissions"))
-    terms = with_terms(corpus, "body", keep=["comment_id"])
-    return _long_vectors(spark, terms, ["comment_id"], training)
+    comments = _comments(spark, data_dir)
+    vectorizer = _vectorizer(ml.training_table(_labelled(spark, data_dir)))
+    vectors = vectorizer.transform(_terms_to_score(comments)).select("comment_id", "link_id", "features")
+    corpus = pr.attach_stories(vectors, read_table(spark, data_dir, "submissions"), hot_ids=pr.hot_story_ids(comments))
+    return _long_vectors(corpus, ["comment_id"], vectorizer)
 
 
 def _metrics_frame(spark: SparkSession, trained: ml.TrainedModels, cols: list[str], ddl: str) -> DataFrame:
@@ -351,10 +354,9 @@ def save_and_reload_models_query(spark: SparkSession, data_dir: str) -> DataFram
     trained = jobs.train(inputs["comments"], inputs["comment_labels"])
     path = ml.save_model(trained.model, session.fresh_path(spark, "sentiment-models"))
     reloaded = ml.load_model(path)
-    corpus = pr.scoring_corpus(inputs["comments"], inputs["submissions"])
-    terms = with_terms(corpus, "body", keep=["comment_id"])
-    rescored = ml.score(reloaded, _with_in_memory_scores(terms, trained.model))
-    return rescored.select(
+    rescored = ml.score(reloaded, _with_in_memory_scores(_terms_to_score(inputs["comments"]), trained.model))
+    corpus = pr.attach_stories(rescored, inputs["submissions"], hot_ids=pr.hot_story_ids(inputs["comments"]))
+    return corpus.select(
         "comment_id", "p_pos", "p_neg",
         ((F.col("p_pos") == F.col("mem_pos")) & (F.col("p_neg") == F.col("mem_neg"))).alias("same"))
 
@@ -363,7 +365,7 @@ def _with_in_memory_scores(terms: DataFrame, model) -> DataFrame:
     """Rows with ``terms`` and the in-memory model's probabilities beside them."""
     scored = model.transform(terms)
     return scored.select(
-        "comment_id", "terms",
+        "comment_id", "link_id", "terms",
         sc.vector_element("pos_probability", 1).alias("mem_pos"),
         sc.vector_element("neg_probability", 1).alias("mem_neg"))
 
