@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,23 @@ def test_monthly_losses(spark, submissions):
              pr.losses_by_month(rows, submissions.union(submissions)).collect()}
     assert found == {"scored": (1970, 1, 2, 1, 2), "no_story": (1970, 1, 2, 2, 2), "no_body": (1970, 1, 1, 1, 1),
                      "quote": (1970, 1, 1, 1, 1), "marker": (1970, 1, 1, 1, 1)}
+
+
+def test_job_on_delivered_files_with_its_own_settings(spark, tmp_path):
+    # Made-up comments whose words give away their labels.
+    kinds = [("good fine", "1"), ("bad poor", "-1"), ("table chair", "0")]
+    lines = [json.dumps({"id": f"c{i}", "link_id": "t3_s1", "body": kinds[i % 3][0], "created_utc": 86400 * (i % 2), "score": i % 5})
+             for i in range(120)]
+    (tmp_path / "comments.json.bz2").write_bytes(bz2.compress("\n".join(lines).encode()))
+    (tmp_path / "stories.json.bz2").write_bytes(bz2.compress(json.dumps({"id": "s1", "title": " One ", "score": 5}).encode()))
+    (tmp_path / "labels.csv").write_text("Input_id,labeldjt\n" + "".join(f"c{i},{kinds[i % 3][1]}\n" for i in range(120)))
+    inputs = jobs.load_delivered(spark, *(str(tmp_path / f) for f in ("comments.json.bz2", "stories.json.bz2", "labels.csv")))
+
+    def overall(name, **settings):
+        rows = jobs.report_sentiment(spark, inputs, str(tmp_path / name), **settings).collect()
+        assert [r.group_key for r in rows if r.report == "title"] == [" One "]
+        return [(round(r.pos, 6), round(r.neg, 6)) for r in rows if r.report == "overall"]
+
+    assert overall("low", thresholds=(0.0, 1.0), grid=(1.0, 0.01)) == [(1.0, 0.0)]
+    third = round(1 / 3, 6)
+    assert overall("middle", thresholds=(0.5, 0.5), grid=(0.01,), cross_validation=False) == [(third, third)]

@@ -26,7 +26,7 @@ from threadpulse.operators import model as ml
 from threadpulse.operators.prepare import attach_labels, attach_stories, drop_marked, hot_story_ids
 from threadpulse.operators.tokenize import with_terms
 from threadpulse.sources import reports as rp
-from threadpulse.sources.tables import read_labels, read_table
+from threadpulse.sources.tables import read_comments, read_labels, read_submissions, read_table
 
 SCORED_COLUMNS = ["comment_id", "link_id", "state", "created_utc", "title", "c_score",
                   "s_score", "pos", "neg"]
@@ -41,25 +41,37 @@ def load_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def load_delivered(spark: SparkSession, comments: str, submissions: str, labels: str) -> dict[str, DataFrame]:
+    """The same inputs from files as delivered: comments and stories as JSON lines (plain
+    or compressed), labels as CSV with a header."""
+    return {
+        "comments": session.spread(read_comments(spark, comments, "json")),
+        "submissions": read_submissions(spark, submissions, "json"),
+        "comment_labels": read_labels(spark, labels, "csv"),
+    }
+
+
 def train(comments: DataFrame, labels: DataFrame, cross_validation: bool = True, **settings) -> ml.TrainedModels:
     """Both classifiers from the labelled comments; ``settings`` as for ``train_models``,
     such as ``grid`` (regularization values to choose from) and ``max_terms``."""
     return ml.train_models(attach_labels(labels, comments), cross_validation=cross_validation, **settings)
 
 
-def score_corpus(model, comments: DataFrame, submissions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def score_corpus(model, comments: DataFrame, submissions: DataFrame, keep: tuple[str, ...] = (),
+                 thresholds: tuple[float, float] = (agg.POS_THRESHOLD, agg.NEG_THRESHOLD)) -> DataFrame:
     """Corpus rows with probabilities and flags, one per comment-story pair.
 
     Stories holding more than 1% of the comments are joined salted (see
     ``attach_stories``); finding them reads only the ``link_id`` column. ``keep`` names
-    further comment columns to carry along.
+    further comment columns to carry along. ``thresholds`` are the cut-offs on the positive
+    and the negative probability.
     """
     narrow = drop_marked(comments).select(
         F.col("id").alias("comment_id"), "link_id", F.col("author_flair_text").alias("state"),
         "created_utc", F.col("score").alias("c_score"), "body", *keep)
     probabilities = ml.score(model, with_terms(narrow, "body", keep=[
         "comment_id", "link_id", "state", "created_utc", "c_score", *keep]))
-    flagged = agg.apply_thresholds(probabilities)
+    flagged = agg.apply_thresholds(probabilities, *thresholds)
     hot = hot_story_ids(comments)
     return attach_stories(flagged, submissions, hot_ids=hot).select(*SCORED_COLUMNS, "p_pos", "p_neg", *keep)
 
@@ -110,31 +122,38 @@ def score_comments_job(spark: SparkSession, data_dir: str, model_path: str | Non
     return spark.read.parquet(out)
 
 
-def write_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each report as a single headerless CSV file; fail if a folder exists."""
+def write_reports(reports: dict[str, DataFrame], folder: str, single_file: bool = True) -> dict[str, str]:
+    """Write each report as headerless CSV, by default a single file; fail if a folder exists."""
     written = {}
     for name, report in reports.items():
-        written[name] = rp.write_report(report, f"{folder.rstrip('/')}/{name}")
+        written[name] = rp.write_report(report, f"{folder.rstrip('/')}/{name}", single_file)
     return written
 
 
-def sentiment_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole job: train, save, score the corpus once, write the nine reports.
+def sentiment_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """The whole job over the tables in ``data_dir``; ``settings`` as for ``report_sentiment``."""
+    out = out_dir or session.fresh_path(spark, "sentiment-reports")
+    return report_sentiment(spark, load_inputs(spark, data_dir), out, **settings)
+
+
+def report_sentiment(spark: SparkSession, inputs: dict[str, DataFrame], out: str,
+                     thresholds: tuple[float, float] = (agg.POS_THRESHOLD, agg.NEG_THRESHOLD),
+                     single_file: bool = True, **training) -> DataFrame:
+    """Train, save, score the corpus once, and write the nine reports under ``out``.
 
-    Returns the reports stacked as (report, group_key, pos, neg).
+    ``inputs`` come from ``load_inputs`` or ``load_delivered``; ``training`` are settings of
+    ``train``. Returns the reports stacked as (report, group_key, pos, neg).
     """
-    out = out_dir or session.fresh_path(spark, "sentiment-reports")
-    inputs = load_inputs(spark, data_dir)
-    trained = train(inputs["comments"], inputs["comment_labels"])
+    trained = train(inputs["comments"], inputs["comment_labels"], **training)
     ml.save_model(trained.model, f"{out}/models")
     scored_path = f"{out}/scored"
-    (score_corpus(trained.model, inputs["comments"], inputs["submissions"])
+    (score_corpus(trained.model, inputs["comments"], inputs["submissions"], thresholds=thresholds)
      .select(*SCORED_COLUMNS).write.mode("errorifexists").parquet(scored_path))
     scored = spark.read.parquet(scored_path)
     # Kept while they are written, so that each grouping runs once.
     reports = {name: report.persist() for name, report in agg.all_reports(scored).items()}
     try:
-        write_reports(reports, f"{out}/reports")
+        write_reports(reports, f"{out}/reports", single_file)
         agg.long_reports(reports).write.mode("errorifexists").parquet(f"{out}/all")
     finally:
         for report in reports.values():
