@@ -3,8 +3,8 @@
 A comment body becomes a list of tokens in nine ordered steps, and the token list
 is rendered as four strings (parsed text, unigrams, bigrams, trigrams) plus a bag
 of terms for the classifiers. Every step is a built-in expression, so the whole
-tokenizer runs inside the JVM and inside whole-stage code generation; no Python
-worker is involved.
+tokenizer runs inside the JVM without a Python worker. Steps 1-3 are compiled to code;
+the list functions after them are interpreted.
 
 1. ``normalize_breaks``   literal backslash-n becomes a space
 2. ``strip_links``        http(s) links and square brackets are removed
