@@ -65,6 +65,10 @@ def test_benchmark_passages(spark, docs, data):
     for part_bytes in (1 << 20, 100):  # in one pass, and part by part
         found = find_benchmark(docs, benchmark, part_bytes).withColumn("n_hit", covered(F.col("hit_spans")))
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == want
+    # Rows without an id, or with the same one, keep their own results in several passes too.
+    unnamed = docs.withColumn("before", F.col("doc_id")).withColumn("doc_id", F.when(F.col("doc_id") > 30, 1))
+    found = find_benchmark(unnamed, benchmark, 100).withColumn("n_hit", covered(F.col("hit_spans")))
+    assert {r.before: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == want
 
 
 def simhash(text):

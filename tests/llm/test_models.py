@@ -28,6 +28,15 @@ def test_held_out_languages(spark, docs, none, data):
     assert identify_language(docs, None).where("lang_pred != 'und'").count() == 0
 
 
+def test_models_in_one_session_do_not_mix(spark, docs):
+    first = train_language_model(docs)
+    renamed = docs.withColumn("lang", F.when(F.col("lang") == "de", "xx").when(F.col("lang") == "fr", "xx").otherwise(F.col("lang")))
+    second = train_language_model(renamed)
+    known = docs.where("lang = 'de' and text rlike '[a-z]'").coalesce(1)
+    assert {r.lang_pred for r in identify_language(known, first).collect()} <= {"de", "en", "fr"}
+    assert {r.lang_pred for r in identify_language(known, second).collect()} <= {"en", "xx"}
+
+
 def test_gradients_match_differences():
     rng, model = np.random.default_rng(3), LanguageModel(["a", "b"], seed=1)
     model.out["out"] += rng.normal(size=model.out["out"].shape).astype(np.float32) / 4

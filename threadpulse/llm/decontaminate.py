@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm.tables import read_llm_table
+from threadpulse.llm.tables import read_llm_table, staged
 from threadpulse.llm.wordarrays import Words, find_words, lower_table, with_columns, word_bytes
 
 WINDOW_WORDS = 13
@@ -155,9 +155,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 4 <<
 
     ``benchmark`` (item_id, text) is a test set, which doesn't grow with the corpus. Tasks hold
     its search tables, some 50 times its text; a set above ``part_bytes`` is searched part by
-    part, each in a pass of its own, and the passes are joined by ``doc_id``, which must then be
-    unique. NULL texts have no words; a NULL item_id marks words but isn't listed. Columns
-    of the added names are replaced.
+    part, each in a pass of its own over the written result of the one before. NULL texts have
+    no words; a NULL item_id marks words but isn't listed. Rows may share a doc_id or have none.
+    Columns of the added names are replaced.
     """
     added = f"n_words long, hit_spans {SPANS}, items array<string>"
     docs = docs.drop("n_words", "hit_spans", "items")
@@ -169,16 +169,15 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 4 <<
             size = 0
         parts[-1].append((item, text))
         size += len(text or "")
-    if len(parts) == 1:
-        return with_columns(docs, added, TestStrings(parts[0]).find)
-    passes = [with_columns(docs.select("doc_id", "text"), added, TestStrings(part).find).drop("text") for part in parts]
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.union(more)
-    found = found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hit_spans")).alias("hit_spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return docs.join(found, "doc_id").select(*docs.columns, "n_words", "hit_spans", "items")
+    found = with_columns(docs, added, TestStrings(parts[0]).find)
+    for part in parts[1:]:
+        # In a column of their own, the rows so far can't clash with the names that a pass adds.
+        before = staged(found.select(F.struct("*").alias("before"), "text"), "benchmark-pass")
+        found = with_columns(before, added, TestStrings(part).find).select(
+            *[F.col("before").getField(name).alias(name) for name in docs.columns], "n_words",
+            F.concat("before.hit_spans", "hit_spans").alias("hit_spans"),
+            F.array_sort(F.array_union("before.items", "items")).alias("items"))
+    return found
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -8,6 +8,8 @@ Python worker remembers a number of runs and computes new ones only.
 
 from __future__ import annotations
 
+import secrets
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,7 +73,7 @@ class LanguageModel:
         rng = np.random.default_rng(seed)
         self.languages, self.forward, self.backward = languages, Direction(rng), Direction(rng)
         self.out = {"out": np.zeros((2 * HIDDEN, len(languages)), np.float32), "bias": np.zeros(len(languages), np.float32)}
-        self.name = rng.integers(2**62)
+        self.name = secrets.randbits(62)  # Workers serve several models and keep their results apart.
 
     def positions(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
         """Log probabilities (position, run, language), with what they came from."""
