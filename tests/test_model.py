@@ -50,6 +50,21 @@ def test_auc_is_exact_with_ties(spark):
     assert ml.area_under_roc(df.where("y = 1"), "s", "y") is None
 
 
+def test_folds_share_out_each_class(spark):
+    rows = [(f"c{i}", float(i % 20 == 0), float(i % 3 == 1)) for i in range(200)] + [(None, 1.0, 0.0)]
+    df = spark.createDataFrame(rows, "id string, positive double, negative double")
+    for size in (201, 250_000):  # all rows take turns together, or in three groups
+        dealt = ml.with_folds(df, size)
+        sizes = dealt.groupBy("positive", "negative", "fold").count().collect()
+        for kind in {(r.positive, r.negative) for r in sizes}:
+            own = [r["count"] for r in sizes if (r.positive, r.negative) == kind]
+            assert max(own) - min(own) <= 1 + size // ml.ROWS_PER_DEAL
+        again = ml.with_folds(df.repartition(5), size)
+        assert sorted(map(str, dealt.collect())) == sorted(map(str, again.collect()))
+    rare = ml.with_folds(df, 201).where("positive = 1").select("fold").distinct().count()
+    assert rare == ml.FOLDS
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     return ml.train_models(_separable(spark), cross_validation=True, with_train_auc=True)

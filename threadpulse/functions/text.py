@@ -14,7 +14,7 @@ the list functions after them are interpreted.
 6. ``fold_tokens``        lower-case, delete symbols, drop empty tokens
 7. ``ngram_arrays``       word tokens, and pairs and triples that hold no boundary
 8. ``render``             every item followed by one space
-9. ``term_bag``           the four strings split on any white space
+9. ``term_bag``           the items of all four lists, split on any white space
 """
 
 from __future__ import annotations
@@ -195,14 +195,18 @@ def split_on_whitespace(text: Column | str) -> Column:
     return F.array_remove(F.split(map_whitespace_to_space(text), " "), "")
 
 
-def term_bag(parsed: Column | str, unigrams: Column | str, bigrams: Column | str,
-             trigrams: Column | str) -> Column:
-    """Concatenate the four rendered strings and split them on any white space.
+def has_other_whitespace(text: Column | str) -> Column:
+    """Whether a text holds white space besides U+0020, which tokens then hold too."""
+    return _col(text).rlike(f"[{WHITESPACE_CHARS}&&[^ ]]")
 
-    Every unigram therefore appears twice and punctuation marks are terms. A NULL
-    body gives an empty bag, which the vectorizer accepts.
-    """
-    joined = F.concat(_col(parsed), _col(unigrams), _col(bigrams), _col(trigrams))
-    return F.coalesce(split_on_whitespace(joined), F.array().cast("array<string>"))
 
+def term_bag(items: Column | str, spaced: Column | str) -> Column:
+    """Tokens and n-grams, split where they hold white space themselves (``spaced``).
 
+    ``items`` lists all tokens, then unigrams, bigrams and trigrams. Every unigram
+    therefore appears twice and punctuation marks are terms. A NULL body gives an
+    empty bag, which the vectorizer accepts.
+    """
+    items = _col(items)
+    terms = F.when(_col(spaced), split_on_whitespace(F.array_join(items, " "))).otherwise(items)
+    return F.coalesce(terms, F.array().cast("array<string>"))

@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.scalar import vector_element
@@ -36,6 +36,8 @@ MAX_ITER = 10
 FOLDS = 5
 # Cached training vectors are split into partitions of about this many rows.
 ROWS_PER_PARTITION = 4_000
+# Rows that take turns at the cross-validation folds together.
+ROWS_PER_DEAL = 100_000
 
 POLARITIES = {"positive": "pos", "negative": "neg"}
 
@@ -87,9 +89,18 @@ def vocabulary_model(vocabulary: DataFrame, input_col: str = "terms",
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
 
-def with_folds(df: DataFrame, folds: int = FOLDS, seed: int = 2017, id_col: str = "id") -> DataFrame:
-    """Add ``fold`` in [0, folds) from a seeded hash of the id (stable, partition-free)."""
-    return df.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(folds)).cast("int"))
+def with_folds(df: DataFrame, rows: int, folds: int = FOLDS, seed: int = 2017, id_col: str = "id",
+               strata: tuple[str, ...] = ("positive", "negative")) -> DataFrame:
+    """Add ``fold`` in [0, folds), with each class spread evenly over the folds.
+
+    The rows of a class take turns in order of a seeded hash of their id, so that every fold
+    has a rare class too if it has ``folds`` rows. ``rows`` is the size of ``df``: turns are taken
+    in groups of about ROWS_PER_DEAL rows, each sorted by a task of its own.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    group = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col)), F.lit(1 + rows // ROWS_PER_DEAL))
+    turn = F.row_number().over(Window.partitionBy(*strata, group).orderBy(draw, id_col))
+    return df.withColumn("fold", F.pmod(turn - 1, F.lit(folds)).cast("int"))
 
 
 def classifier(polarity: str, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER) -> LogisticRegression:
@@ -225,14 +236,14 @@ def train_models(labelled: DataFrame, cross_validation: bool = True, seed: int =
     try:
         vocab = fit_vocabulary(training, max_terms=max_terms)
         vectorizer = vocabulary_model(vocab)
-        vectors = with_folds(assign_half(vectorizer.transform(training), seed=seed), seed=seed)
-        vectors = vectors.select("id", "features", "positive", "negative", "half", "fold")
         sizes = {r["half"]: r["n"] for r in
                  assign_half(training.select("id"), seed=seed).groupBy("half")
                  .agg(F.count(F.lit(1)).alias("n")).collect()}
-        parts = partitions_for(sum(sizes.values()))
-        if parts < vectors.rdd.getNumPartitions():
-            vectors = vectors.coalesce(parts)
+        rows = sum(sizes.values())
+        vectors = assign_half(vectorizer.transform(training), seed=seed)
+        vectors = vectors.select("id", "features", "positive", "negative", "half")
+        vectors = with_folds(vectors, rows, seed=seed, strata=("half", "positive", "negative"))
+        vectors = vectors.repartition(partitions_for(rows), "id")
         vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
         train = vectors.where(F.col("half") == "train")
         test = vectors.where(F.col("half") == "test")

@@ -1,13 +1,13 @@
 """Table-level tokenizer: the four sanitized strings and the bag of terms.
 
 Each stage gets its own ``select`` so that the token list is computed once per
-row and then shared by the four renderings; no expression refers to another
+row and then shared by all that is made of it; no expression refers to another
 row's data, so the work is a narrow map over partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions import text as tx
@@ -15,6 +15,18 @@ from threadpulse.functions import text as tx
 SANITIZED = ("parsed", "unigrams", "bigrams", "trigrams")
 
 
+def _token_lists(df: DataFrame, text: Column, text_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` with the token list of ``text``, and what pairs and triples are made of."""
+    # The regular expressions of steps 1-3 get their own projection, where they
+    # are compiled to code and evaluated once per row; the list functions that
+    # follow would otherwise evaluate them in interpreted mode, some twice.
+    staged = df.select(*keep, F.col(text_col).isNull().alias("_null"), tx.clean_text(text).alias("_clean"))
+    staged = staged.select(*keep, "_null", tx.has_other_whitespace("_clean").alias("_spaced"),
+                           tx.tokens_of_clean("_clean").alias("_tokens"))
+    staged = staged.select(*keep, "_null", "_spaced", "_tokens", tx.word_gate("_tokens").alias("_gated"))
+    return staged.select(*keep, "_null", "_spaced", "_tokens", "_gated", tx.pair_array("_gated").alias("_pairs"))
+
+
 def sanitize(df: DataFrame, text_col: str = "body", keep: list[str] | None = None,
              whitespace_to_space: bool = False) -> DataFrame:
     """Add ``parsed``, ``unigrams``, ``bigrams`` and ``trigrams`` for ``text_col``.
@@ -28,18 +40,11 @@ def sanitize(df: DataFrame, text_col: str = "body", keep: list[str] | None = Non
     text = F.col(text_col)
     if whitespace_to_space:
         text = tx.map_whitespace_to_space(text)
-    # The regular expressions of steps 1-3 get their own projection, where they
-    # are compiled to code and evaluated once per row; the list functions that
-    # follow would otherwise evaluate them in interpreted mode, some twice.
-    staged = df.select(*keep, F.col(text_col).isNull().alias("_null"), tx.clean_text(text).alias("_clean"))
-    staged = staged.select(*keep, "_null", "_clean", tx.tokens_of_clean("_clean").alias("_tokens"))
-    staged = staged.select(*keep, "_null", "_tokens", tx.word_gate("_tokens").alias("_gated"))
-    staged = staged.select(*keep, "_null", "_tokens", "_gated", tx.pair_array("_gated").alias("_pairs"))
 
     def nullable(c):
         return F.when(F.col("_null"), F.lit(None).cast("string")).otherwise(c)
 
-    return staged.select(
+    return _token_lists(df, text, text_col, keep).select(
         *keep,
         nullable(tx.render("_tokens")).alias("parsed"),
         nullable(tx.render(tx.unigram_array("_gated"))).alias("unigrams"),
@@ -52,6 +57,7 @@ def with_terms(df: DataFrame, text_col: str = "body", keep: list[str] | None = N
                terms_col: str = "terms") -> DataFrame:
     """Add the bag of terms of ``text_col``; a NULL text gives an empty bag."""
     keep = list(df.columns) if keep is None else list(keep)
-    sanitized = sanitize(df, text_col, keep=keep)
-    return sanitized.select(*keep, tx.term_bag(*SANITIZED).alias(terms_col))
-
+    lists = _token_lists(df, F.col(text_col), text_col, keep)
+    items = F.concat("_tokens", tx.present(F.concat("_gated", "_pairs", tx.triple_array("_pairs", "_gated"))))
+    return lists.select(*keep, "_spaced", items.alias("_items")).select(
+        *keep, tx.term_bag("_items", "_spaced").alias(terms_col))
