@@ -30,6 +30,7 @@ CLASSES, BUCKETS = 32, 512
 CONTEXTS = BUCKETS * CLASSES
 FEATURE_ROWS = 1 << 13
 SMOOTHING = 0.1
+DAMPING = 80  # A feature seen this often moves its weights at half pace, a rarer one slower.
 END = np.uint64(0)
 
 
@@ -106,7 +107,7 @@ def train_classes(blocks: DataFrame, rounds: int = 12) -> np.ndarray:
         sums = map_batches(counts, expected, "seen binary, guess binary").collect()  # one row a task
         seen, guess = (sum(np.frombuffer(row[i], np.float32).reshape(weights.shape).astype(float) for row in sums) for i in (0, 1))
         # The gradient of the log-likelihood, scaled by its curvature, with momentum.
-        pace = 0.5 * pace + 0.35 * ((seen - guess) / (np.maximum(seen, guess) + 5)).astype(np.float32)
+        pace = 0.5 * pace + 0.35 * ((seen - guess) / (np.maximum(seen, guess) + DAMPING)).astype(np.float32)
         weights = weights + pace
     return weights
 
