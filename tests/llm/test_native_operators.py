@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 
 import pytest
@@ -27,6 +28,29 @@ def test_fingerprints_of_equal_and_edited_texts(spark, docs, data):
     assert all(near[i] == 1 for i in copies) and max(v for i, v in near.items() if i not in copies) < 1
 
 
+def test_fingerprints_of_many_near_copies(spark):
+    # Made-up texts: a third are one text with another word changed in each, and two are near
+    # copies of a text whose words no other text has.
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    base, rare = rng.sample(vocabulary[:600], 120), [f"rare{i}" for i in range(120)]
+    made = [" ".join(rng.choices(vocabulary[:600], k=60) + rng.choices(vocabulary, k=60)) for _ in range(800)]
+    for i in range(400):
+        made.append(" ".join(base[:i % 120] + [rng.choice(vocabulary)] + base[i % 120 + 1:]))
+    made += [" ".join(rare), " ".join(rare[:50] + ["other"] + rare[51:])]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(4)
+    prints = {r.doc_id: r.fingerprint for r in fingerprint_documents(docs).collect()}
+
+    def alike(a, b):
+        pairs = [(x, y) for x, y in zip(prints[a], prints[b]) if x or y]
+        return sum(x == y for x, y in pairs) / len(pairs)
+
+    near = [alike(i, i + 1) for i in range(800, 1199)]
+    assert sum(near) / len(near) > 0.5 and sum(x == 0 for x in near) < 0.02 * len(near)
+    assert alike(1200, 1201) > 0.3
+    assert sum(alike(i, i + 1) for i in range(799)) / 799 < 0.05
+
+
 def judged(url, rules):
     """The longest rule that fits, in plain Python."""
     found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
