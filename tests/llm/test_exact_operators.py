@@ -98,6 +98,16 @@ def test_near_duplicates(docs, data):
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(groups(prints).values())
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark, data):
+    one, two, three = (data[i][1] for i in (1, 3, 7))
+    made = [(5, one), (5, one), (5, one + " "), (9, one), (None, two), (None, two), (None, one), (5, three), (2, three), (None, None)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").withColumn("row", F.lit("own")).repartition(3)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, (r.text or "").strip()) for r in kept.collect()), key=str)
+    assert found == sorted([(5, one), (None, two), (2, three), (None, "")], key=str)
+
+
 def test_links_of_dense_groups(spark):
     # Chains and clusters of made-up fingerprints, more than a bucket compares pair by pair.
     prints = {i: ((1 << i % 50) | (1 << (i * 7) % 50) | (1 << (i * i) % 50)) << 10 * (i % 2) for i in range(120)}

@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.llm.components import connected_components
@@ -138,6 +138,15 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     return connected_components(map_batches(buckets, bucket_links(distance), "u long, v long"))
 
 
+def first_of_groups(printed: DataFrame, order: Column, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Near-duplicate groups of the rows in ``printed``: (print, component) of each fingerprint
+    and (component, first) with the lowest ``order`` of each group's rows."""
+    classes = staged(printed.groupBy("print").agg(F.min(order).alias("low")), "simhash-classes")
+    linked = classes.join(link_fingerprints(classes.select("print"), distance), F.col("print") == F.col("node"), "left")
+    linked = staged(linked.select("print", "low", F.coalesce("component", "print").alias("component")), "simhash-links")
+    return linked.select("print", "component"), linked.groupBy("component").agg(F.min("low").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, print, component_id): SimHash and near-duplicate group of every document.
 
@@ -148,21 +157,23 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """
     printed = with_columns(docs.select("doc_id", "text"), "print long", simhash).select("doc_id", "print")
     printed = staged(printed, "simhash")
-    classes = staged(printed.groupBy("print").agg(F.min("doc_id").alias("low")), "simhash-classes")
-    linked = classes.join(link_fingerprints(classes.select("print"), distance), F.col("print") == F.col("node"), "left")
-    linked = staged(linked.select("print", "low", F.coalesce("component", "print").alias("component")), "simhash-links")
-    lowest = linked.groupBy("component").agg(F.min("low").alias("component_id"))
-    groups = staged(linked.join(lowest, "component").select("print", "component_id"), "simhash-groups")
-    return printed.join(groups, "print").select("doc_id", "print", "component_id")
+    linked, lowest = first_of_groups(printed, F.col("doc_id"), distance)
+    groups = linked.join(lowest, "component").select("print", F.col("first").alias("component_id"))
+    return printed.join(staged(groups, "simhash-groups"), "print").select("doc_id", "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with the first document of each near-duplicate group only.
-
-    Rows that repeat the first one's doc_id go too, but for one of them if they are equal."""
-    groups = near_duplicates(docs, distance)
-    first = groups.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    """``docs`` with one row of each near-duplicate group: that of the smallest doc_id.
+
+    Rows with a NULL doc_id come last. Among rows of one doc_id a hash of the text decides,
+    then the place in the table, so one row stays however often it was delivered."""
+    # Written with their numbers, which a second reading of ``docs`` could deal out differently.
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    printed = with_columns(rows.select("row", "doc.doc_id", "doc.text"), "print long", simhash)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "row")
+    printed = staged(printed.select("row", "doc_id", F.xxhash64("text").alias("digest"), "print"), "simhash")
+    _, lowest = first_of_groups(printed, order, distance)
+    return rows.join(staged(lowest.select("first.row"), "simhash-kept"), "row", "left_semi").select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
