@@ -20,8 +20,14 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised with a score of MIN_LANGUAGE_SCORE or more."""
-    found = identify_language(docs, train_language_model(docs))
+    """Documents whose language is recognised with a score of MIN_LANGUAGE_SCORE or more.
+
+    The model learns from the labels in ``docs``. Where they give nothing to learn from, no
+    language can be told, and all documents with a letter stay."""
+    model = train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from corpus_rows import frame, texts
 from threadpulse.llm.language import LanguageModel, identify_language, train_language_model
 from threadpulse.llm.lmscore import score_texts
@@ -28,6 +29,11 @@ def test_held_out_languages(spark, docs, none, data):
     assert identify_language(docs, None).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_without_labels_stay(spark, docs, data):
+    kept = known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in kept.collect()} == {i for i, text, *_ in data if re.search("[^\\W\\d_]", text or "")}
+
+
 def test_models_in_one_session_do_not_mix(spark, docs):
     first = train_language_model(docs)
     renamed = docs.withColumn("lang", F.when(F.col("lang") == "de", "xx").when(F.col("lang") == "fr", "xx").otherwise(F.col("lang")))
