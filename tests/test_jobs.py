@@ -77,6 +77,16 @@ def test_salted_join_is_the_same_in_any_partitioning(spark, submissions):
         assert sorted(map(repr, salted.collect())) == plain
 
 
+def test_salt_does_not_bring_the_model_into_a_filter(spark, submissions, model, tmp_path):
+    rows = comments(spark, [(f"c{i}", "t3_s1", "good", i, i) for i in range(50)])
+    rows.write.parquet(str(tmp_path / "c"))
+    scored = jobs.score_corpus(model, spark.read.parquet(str(tmp_path / "c")), submissions)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "_row_salt" in plan
+    filters = [line for line in plan.splitlines() if "Filter" in line.split("(")[0]]
+    assert filters and not any("regexp_replace" in line or "UDF" in line for line in filters)
+
+
 def test_series_fills_gaps_from_one_scan(spark, tmp_path):
     days = [(dt.date(2017, 1, d), 0.5, 0.1) for d in (1, 2, 5)]
     spark.createDataFrame(days, "day date, pos double, neg double").write.parquet(str(tmp_path / "d"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +85,8 @@ def stories(submissions: DataFrame) -> DataFrame:
 HOT_STORY_SHARE = 0.01
 # Rows of a hot story are spread over this many join partitions.
 SALT_BUCKETS = 64
+# Columns that tell the rows of a story apart.
+SALT_COLUMNS = ("comment_id", "id", "created_utc", "retrieved_on")
 
 
 def hot_story_ids(df: DataFrame, link_col: str = "link_id", share: float = HOT_STORY_SHARE) -> list[str]:
@@ -92,12 +95,14 @@ def hot_story_ids(df: DataFrame, link_col: str = "link_id", share: float = HOT_S
     Reads only ``link_col``; the per-story counts are combined map-side, and at
     most ``1 / share`` ids come back to the driver.
     """
-    ids = df.select(strip_id_prefix(link_col).alias("story_id"))
-    total = ids.count()
-    if total == 0:
-        return []
-    counts = ids.where(F.col("story_id").isNotNull()).groupBy("story_id").agg(F.count(F.lit(1)).alias("n"))
-    return [r["story_id"] for r in counts.where(F.col("n") > share * total).select("story_id").collect()]
+    counts = df.groupBy(strip_id_prefix(link_col).alias("story_id")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)  # so that the rows are read once
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        hot = counts.where(F.col("story_id").isNotNull() & (F.col("n") > share * total))
+        return [r["story_id"] for r in hot.select("story_id").collect()]
+    finally:
+        counts.unpersist()
 
 
 def attach_stories(df: DataFrame, submissions: DataFrame, link_col: str = "link_id",
@@ -118,10 +123,12 @@ def attach_stories(df: DataFrame, submissions: DataFrame, link_col: str = "link_
         joined = keyed.join(story_rows, F.col(link_col) == F.col("story_id"), "inner")
         return joined.drop("story_id")
     hot = F.col(link_col).isin(list(hot_ids))
-    # Salted by the row's own values, so a task that runs again deals its rows as before.
-    plain = [c for c, kind in keyed.dtypes if kind in ("string", "bigint", "int", "double", "date")]
-    keyed = keyed.withColumn(
-        "_row_salt", F.when(hot, F.pmod(F.xxhash64(*plain), F.lit(buckets))).otherwise(F.lit(0)))
+    # Salted by the row's own values, so a task that runs again deals its rows as before. Only
+    # stored columns count: Spark may repeat what the salt is made of in a filter at the scan,
+    # which must not hold a tokenizer or a model.
+    stored = [c for c in SALT_COLUMNS if c in keyed.columns] or [link_col]
+    salt = F.coalesce(F.pmod(F.xxhash64(*stored), F.lit(buckets)), F.lit(0))
+    keyed = keyed.withColumn("_row_salt", F.when(hot, salt).otherwise(F.lit(0)))
     salts = F.when(F.col("story_id").isin(list(hot_ids)), F.sequence(F.lit(0), F.lit(buckets - 1)))
     story_rows = story_rows.withColumn("_story_salt", F.explode(F.coalesce(salts, F.array(F.lit(0)))))
     joined = keyed.join(story_rows, (F.col(link_col) == F.col("story_id"))
