@@ -54,14 +54,17 @@ def range_bits(n_hashes: float) -> int:
 
 
 def questions(block: int, bits: int, hashes: np.ndarray, sent: np.ndarray, more: np.ndarray | None = None) -> pa.RecordBatch:
-    """A row for each range of the sorted ``hashes``, with what is ``sent`` for them."""
-    cuts = np.searchsorted(hashes, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-    extra = [b""] * (len(cuts) + 1) if more is None else [x.tobytes() for x in np.split(more, cuts)]
-    rows = [(k, x.tobytes(), extra[k]) for k, x in enumerate(np.split(sent, cuts)) if len(x)]
-    columns = list(zip(*rows)) if rows else [(), (), ()]
+    """A row for each range that the sorted ``hashes`` reach, with what is ``sent`` for them.
+
+    The work depends on the block's hashes alone, not on how many ranges the corpus has."""
+    parts = (hashes >> np.uint64(64 - bits)).astype(np.int32)
+    cuts = np.flatnonzero(np.diff(parts)) + 1
+    begins = np.concatenate(([0], cuts)) if len(parts) else np.empty(0, np.int64)
+    pieces = [x.tobytes() for x in np.split(sent, cuts)][:len(begins)]
+    extra = [b""] * len(begins) if more is None else [x.tobytes() for x in np.split(more, cuts)][:len(begins)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.int32()), pa.array([block] * len(rows), pa.int64()),
-         pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())], names=["part", "block", "hashes", "more"])
+        [pa.array(parts[begins], pa.int32()), pa.array([block] * len(begins), pa.int64()),
+         pa.array(pieces, pa.binary()), pa.array(extra, pa.binary())], names=["part", "block", "hashes", "more"])
 
 
 def joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:

@@ -165,15 +165,28 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest doc_id.
 
-    Rows with a NULL doc_id come last. Among rows of one doc_id a hash of the text decides,
-    then the place in the table, so one row stays however often it was delivered."""
-    # Written with their numbers, which a second reading of ``docs`` could deal out differently.
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
-    printed = with_columns(rows.select("row", "doc.doc_id", "doc.text"), "print long", simhash)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "row")
-    printed = staged(printed.select("row", "doc_id", F.xxhash64("text").alias("digest"), "print"), "simhash")
+    Rows with a NULL doc_id come last. Among rows of one doc_id a hash of the row decides; of rows
+    that are equal in every column, however often they were delivered, one stays. Texts are
+    shuffled once, to meet the narrow table of rows that stay.
+    """
+    hashed = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    key = {"_stay_id": F.col("doc_id"), "_stay_text": F.xxhash64("text"), "_stay_row": F.xxhash64(*[F.col(f"`{c}`") for c in hashed])}
+    printed = with_columns(docs.select("doc_id", "text", *[c.alias(name) for name, c in key.items()]), "print long", simhash)
+    printed = staged(printed.groupBy("print", *key).agg(F.count("*").alias("times")), "simhash")
+    order = F.struct(F.col("_stay_id").isNull().alias("unnamed"), *key, "times")
     _, lowest = first_of_groups(printed, order, distance)
-    return rows.join(staged(lowest.select("first.row"), "simhash-kept"), "row", "left_semi").select("doc.*")
+    stay = staged(lowest.select("first.*").drop("unnamed"), "simhash-kept")
+
+    def those(rows: DataFrame) -> DataFrame:
+        # Rows that stay are about as many as documents, too many to broadcast at any real size.
+        same = [c.eqNullSafe(rows[name]) for name, c in key.items()]
+        return docs.join(rows.hint("merge"), same[0] & same[1] & same[2], "left_semi")
+
+    once, repeated = those(stay.where("times = 1")), stay.where("times > 1")
+    if repeated.isEmpty():
+        return once
+    again = those(repeated).withColumns(key)
+    return once.unionByName(again.dropDuplicates([*key]).select(docs.columns))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
