@@ -316,7 +316,8 @@ def similar_documents(docs: DataFrame, small_node: int = SMALL_NODE, task_shingl
         found = shingle_sets(texts)
         return [pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())]
 
-    texts = docs.select("doc_id", "text").join(members, docs["doc_id"].eqNullSafe(members["doc_id"]) & (F.xxhash64("text") == F.col("digest")))
+    # Candidates grow with the corpus, so they are not broadcast.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), docs["doc_id"].eqNullSafe(members["doc_id"]) & (F.xxhash64("text") == F.col("digest")))
     texts = with_columns(texts.select("component", "id", "text"), "n long, shingles binary", full)
     confirmed = connected_components(confirmed_links(staged(texts.drop("text"), "full-sets"), task_shingles))
     named = staged(sets.join(confirmed, F.col("id") == F.col("node"), "left").select(
