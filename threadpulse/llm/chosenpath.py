@@ -31,7 +31,7 @@ POSITIONS = 64
 ALIKE, SAME = 38, 58  # equal positions of candidates (0.6), and of documents that stand for each other (0.9)
 SMALL_NODE, TINY_NODE = 1024, 16
 MISSED = 1e-4  # share of links at the limit that all trees together may miss
-TASK_SHINGLES = 4 << 20
+TASK_SHINGLES = 1 << 18
 _RANDOM = np.random.default_rng(11)
 TURNS = _RANDOM.integers(0, 1 << 62, POSITIONS, np.uint64)[:, None]
 FACTORS = (_RANDOM.integers(0, 1 << 62, POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
