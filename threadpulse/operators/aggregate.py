@@ -9,6 +9,7 @@ task before the shuffle and the shuffle carries one row per key and task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,18 +34,19 @@ def apply_thresholds(df: DataFrame, pos: float = POS_THRESHOLD, neg: float = NEG
     })
 
 
-def _shares():
+def shares():
+    """The two means that every report holds."""
     return [F.avg("pos").cast("double").alias("pos"), F.avg("neg").cast("double").alias("neg")]
 
 
 def sentiment_by(flagged: DataFrame, *keys) -> DataFrame:
     """Share of positive and of negative rows per group of ``keys``."""
-    return flagged.groupBy(*keys).agg(*_shares())
+    return flagged.groupBy(*keys).agg(*shares())
 
 
 def sentiment_overall(flagged: DataFrame) -> DataFrame:
     """One row over the whole corpus; NULL shares if it is empty."""
-    return flagged.agg(*_shares())
+    return flagged.agg(*shares())
 
 
 def with_day(flagged: DataFrame, tz: str = "UTC", epoch_col: str = "created_utc") -> DataFrame:
@@ -179,6 +181,16 @@ def all_reports(flagged: DataFrame, tz: str = "UTC", k: int = 10) -> dict[str, D
     }
 
 
+def group_sizes(flagged: DataFrame) -> DataFrame:
+    """(report, group_key, comments): corpus rows behind each group, keyed as in ``long_reports``."""
+    day = epoch_to_day("created_utc")
+    keys = {"overall": F.lit("all"), "day": F.date_format(day, "yyyy-MM-dd"), "month": F.date_format(day, "yyyy-MM"),
+            "title": F.col("title"), "c_score": F.col("c_score"), "s_score": F.col("s_score")}
+    sizes = [df.groupBy(F.lit(name).alias("report"), key.cast("string").alias("group_key")).agg(F.count("*").alias("comments"))
+             for df, name, key in [(keep_state_flairs(flagged), "state", F.col("state")), *[(flagged, *item) for item in keys.items()]]]
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def long_reports(reports: dict[str, DataFrame]) -> DataFrame:
     """The nine reports stacked into one table of (report, group_key, pos, neg)."""
     keys = {

@@ -13,6 +13,7 @@ import math
 import warnings
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -81,8 +82,16 @@ def vocabulary_model(vocabulary: DataFrame, input_col: str = "terms",
 
     The term list comes to the driver, which is bounded by ``MAX_TERMS``.
     """
-    terms = [r["term"] for r in vocabulary.orderBy(F.col("doc_count").desc(), "term")
-             .select("term").collect()]
+    return vectorizer_of([r["term"] for r in vocabulary_rows(vocabulary)], input_col, output_col)
+
+
+def vocabulary_rows(vocabulary: DataFrame) -> list:
+    """(term, doc_count) of at most ``MAX_TERMS`` terms, in the order of the vectorizer."""
+    return vocabulary.orderBy(F.col("doc_count").desc(), "term").select("term", "doc_count").collect()
+
+
+def vectorizer_of(terms: list[str], input_col: str = "terms", output_col: str = "features") -> CountVectorizerModel:
+    """A count vectorizer over ``terms``; having none is an error."""
     if not terms:
         raise EmptyVocabularyError(
             f"no term occurs in at least {MIN_DOCS} labelled comments; label more comments")
@@ -204,6 +213,29 @@ class TrainedModels:
     model: PipelineModel
     vocabulary_size: int
     metrics: list[dict]
+    doc_counts: list[int]
+
+    def term_weights(self) -> pa.Table:
+        """One row per polarity and vocabulary term: what one more occurrence adds to the log-odds.
+
+        Weights apply to raw counts: the intercept plus the sum of weights times counts is the
+        log-odds of a comment. ``position`` is the term's place in count vectors."""
+        vectorizer, *classifiers = self.model.stages
+        terms, n = vectorizer.vocabulary, len(self.doc_counts)
+        return pa.concat_tables(pa.table({
+            "polarity": [polarity] * n, "position": pa.array(range(n), pa.int32()), "term": terms,
+            "doc_count": pa.array(self.doc_counts, pa.int64()), "weight": fitted.coefficients.toArray(),
+            "intercept": [float(fitted.intercept)] * n}) for polarity, fitted in zip(POLARITIES, classifiers))
+
+
+def refit(model: PipelineModel, labelled: DataFrame) -> tuple[PipelineModel, int]:
+    """Both classifiers fitted anew on all ``labelled`` rows, with the vocabulary of ``model``; and how many rows."""
+    vectors = model.stages[0].transform(training_table(labelled)).select("id", "features", "positive", "negative")
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return assemble(model.stages[0], *[train_polarity(vectors, polarity) for polarity in POLARITIES]), vectors.count()
+    finally:
+        vectors.unpersist()
 
 
 def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
@@ -234,8 +266,8 @@ def train_models(labelled: DataFrame, cross_validation: bool = True, seed: int =
     training = training_table(labelled).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = None
     try:
-        vocab = fit_vocabulary(training, max_terms=max_terms)
-        vectorizer = vocabulary_model(vocab)
+        vocabulary = vocabulary_rows(fit_vocabulary(training, max_terms=max_terms))
+        vectorizer = vectorizer_of([r["term"] for r in vocabulary])
         sizes = {r["half"]: r["n"] for r in
                  assign_half(training.select("id"), seed=seed).groupBy("half")
                  .agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -272,7 +304,7 @@ def train_models(labelled: DataFrame, cross_validation: bool = True, seed: int =
             results = list(pool.map(fit, POLARITIES))
         models = {r["polarity"]: r.pop("model") for r in results}
         assembled = assemble(vectorizer, models["positive"], models["negative"])
-        return TrainedModels(assembled, len(vectorizer.vocabulary), results)
+        return TrainedModels(assembled, len(vocabulary), results, [r["doc_count"] for r in vocabulary])
     finally:
         if vectors is not None:
             vectors.unpersist()

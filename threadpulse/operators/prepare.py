@@ -61,17 +61,19 @@ def keep_state_flairs(df: DataFrame, col: str = "state", allowed=US_STATES) -> D
     return df.where(F.col(col).isin(list(allowed)))
 
 
-def attach_labels(labels: DataFrame, comments: DataFrame) -> DataFrame:
+def attach_labels(labels: DataFrame, comments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of labels to comments on ``Input_id = id``, exact match.
 
+    ``keep`` names further comment columns to carry along.
+
     A repeated label repeats the comment and a re-crawled comment repeats the
     label. Labels are the small side; adaptive execution broadcasts them when
     their measured size allows and shuffles both sides otherwise.
     """
-    c = comments.select("id", "body", "created_utc", "author_flair_text", "link_id")
+    c = comments.select("id", "body", "created_utc", "author_flair_text", "link_id", *keep)
     return (labels.select("Input_id", "labeldjt")
             .join(c, F.col("Input_id") == F.col("id"), "inner")
-            .select("id", "body", "created_utc", "author_flair_text", "link_id", "labeldjt"))
+            .select("id", "body", "created_utc", "author_flair_text", "link_id", "labeldjt", *keep))
 
 
 def stories(submissions: DataFrame) -> DataFrame:
@@ -181,9 +183,17 @@ def assign_half(df: DataFrame, id_col: str = "id", seed: int = 2017,
     return df.withColumn("half", F.when(digit.isin(list(hexdigits)), "train").otherwise("test"))
 
 
-def latest_versions(*versions: DataFrame, key: str = "id", order: str = "retrieved_on") -> DataFrame:
+def with_story(df: DataFrame, submissions: DataFrame, link_col: str = "link_id") -> DataFrame:
+    """The rows whose story exists, each once, however often the story repeats."""
+    ids = submissions.select(F.col("id").alias("_story_id"))
+    return df.join(ids, strip_id_prefix(link_col) == F.col("_story_id"), "left_semi")
+
+
+def latest_versions(*versions: DataFrame, key: str = "id", order: str | tuple[str, ...] = "retrieved_on") -> DataFrame:
     """One row per ``key``: the version with the greatest ``order``.
 
+    Several ``order`` columns decide one after the other; NULL is the lowest value of each.
+
     Given several tables (a stored table and new arrivals), they are merged, so
     the result does not depend on the order of arrival and merging a table into
     itself changes nothing. ``max_by`` aggregates map-side first, so an id with
@@ -193,7 +203,8 @@ def latest_versions(*versions: DataFrame, key: str = "id", order: str = "retriev
     for more in versions[1:]:
         rows = rows.unionByName(more)
     cols = [c for c in rows.columns]
-    merged = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))
+    newest = F.col(order) if isinstance(order, str) else F.struct(*order)
+    merged = rows.groupBy(key).agg(F.max_by(F.struct(*cols), newest).alias("_row"))
     return merged.select("_row.*")
 
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from threadpulse import session
 from threadpulse.operators import aggregate as agg
 from threadpulse.operators import model as ml
-from threadpulse.operators.prepare import attach_labels, attach_stories, drop_marked, hot_story_ids
+from threadpulse.operators.prepare import attach_labels, attach_stories, drop_marked, hot_story_ids, latest_versions, with_story
 from threadpulse.operators.tokenize import with_terms
+from threadpulse.sources import models as mv
 from threadpulse.sources import reports as rp
 from threadpulse.sources.tables import read_comments, read_labels, read_submissions, read_table
 
@@ -76,6 +77,16 @@ def score_corpus(model, comments: DataFrame, submissions: DataFrame, keep: tuple
     return attach_stories(flagged, submissions, hot_ids=hot).select(*SCORED_COLUMNS, "p_pos", "p_neg", *keep)
 
 
+def score_once(model, comments: DataFrame, submissions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(comment_id, created_utc, pos, neg) of the comments that the corpus rules keep.
+
+    Unlike ``score_corpus``, a comment has one row however often its story repeats. ``keep`` names
+    further comment columns to carry along."""
+    narrow = drop_marked(comments).select(F.col("id").alias("comment_id"), "link_id", "created_utc", "body", *keep)
+    probabilities = ml.score(model, with_terms(narrow, "body", keep=["comment_id", "link_id", "created_utc", *keep]))
+    return with_story(agg.apply_thresholds(probabilities), submissions).select("comment_id", "created_utc", "pos", "neg", *keep)
+
+
 def models_path(spark: SparkSession, data_dir: str) -> str:
     """Where the models trained from ``data_dir`` are kept by default."""
     return session.stable_path(spark, "sentiment-models", data_dir)
@@ -84,7 +95,8 @@ def models_path(spark: SparkSession, data_dir: str) -> str:
 def train_and_save(spark: SparkSession, data_dir: str, model_path: str | None = None) -> ml.TrainedModels:
     inputs = load_inputs(spark, data_dir)
     trained = train(inputs["comments"], inputs["comment_labels"])
-    ml.save_model(trained.model, model_path or models_path(spark, data_dir), overwrite=True)
+    fitted = max(m["train_rows"] for m in trained.metrics)
+    mv.save_version(spark, trained.model, model_path or models_path(spark, data_dir), fitted)
     return trained
 
 
@@ -104,10 +116,11 @@ def train_sentiment_models(spark: SparkSession, data_dir: str, model_path: str |
 def saved_or_trained(spark: SparkSession, data_dir: str, model_path: str | None = None):
     """Load the saved models, training and saving them first if there are none.
 
-    Only a missing folder leads to training: models that can't be read are an error."""
+    Only a missing folder leads to training: models that can't be read, or of which no version is
+    complete, are an error."""
     path = model_path or models_path(spark, data_dir)
     if session.path_exists(spark, path):
-        return ml.load_model(path)
+        return mv.load_version(spark, path)[0]
     return train_and_save(spark, data_dir, path).model
 
 
@@ -161,6 +174,14 @@ def report_sentiment(spark: SparkSession, inputs: dict[str, DataFrame], out: str
     return spark.read.parquet(f"{out}/all")
 
 
+def report_with_sizes(spark: SparkSession, inputs: dict[str, DataFrame], out: str, **settings) -> DataFrame:
+    """``report_sentiment``, without its lists of top titles and with ``comments``: each group's corpus rows."""
+    reports = report_sentiment(spark, inputs, out, **settings)
+    sizes = agg.group_sizes(spark.read.parquet(f"{out}/scored"))
+    same = (reports["report"] == sizes["report"]) & reports["group_key"].eqNullSafe(sizes["group_key"])
+    return reports.join(sizes, same).select(reports["report"], reports["group_key"], "comments", "pos", "neg")
+
+
 def daily_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of positive and negative comments per day, from freshly fitted models.
 
@@ -173,24 +194,33 @@ def daily_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.sentiment_by_day(scored)
 
 
-def upsert_scored_comments(spark: SparkSession, model, stored: DataFrame, changed_comments: DataFrame,
+def upsert_scored_comments(spark: SparkSession, model, stored: DataFrame | None, changed_comments: DataFrame,
                            submissions: DataFrame, out_path: str) -> DataFrame:
     """Rescore changed comments and merge them into the stored scored table by id.
 
-    ``stored`` has the scored columns and ``retrieved_on``, when the scored version was
-    crawled. Of each changed comment, the newest version is scored if it is newer than what
-    is stored, and replaces it; so late arrivals of old versions and repeated merges
-    change nothing, and new comments are added. Other rows stay. The merged table is
-    written as a new version at ``out_path`` and returned, read back. A comment that the
-    corpus rules drop has no row, so an older version of it would be taken as new.
+    ``stored`` has the scored columns and ``retrieved_on``, when the scored version was crawled;
+    None starts a table. Of each changed comment, the newest version is scored if it is newer than
+    what is stored, and replaces it. A version that the corpus rules drop leaves a mark: a row with
+    its id and time, and NULL for the rest (see ``scored_rows``). So late arrivals of old versions
+    and repeated merges change nothing, in whatever order comments arrive. Other rows stay. The
+    merged table is written as a new version at ``out_path`` and returned, read back.
     """
-    from threadpulse.operators.prepare import latest_versions
-
-    known = stored.groupBy("comment_id").agg(F.max("retrieved_on").alias("known"))
-    newest = latest_versions(changed_comments)
-    newer = newest.join(known, F.col("id") == F.col("comment_id"), "left").where(
-        "known IS NULL OR retrieved_on > known").select(*newest.columns)
-    rescored = score_corpus(model, newer, submissions, keep=("retrieved_on",)).select(*SCORED_COLUMNS, "retrieved_on")
-    kept = stored.join(newer.select(F.col("id").alias("comment_id")), "comment_id", "left_anti")
-    kept.select(*rescored.columns).unionByName(rescored).write.mode("errorifexists").parquet(out_path)
+    newer = latest_versions(changed_comments)
+    if stored is not None:
+        known = stored.groupBy("comment_id").agg(F.max("retrieved_on").alias("known"))
+        newer = newer.join(known, F.col("id") == F.col("comment_id"), "left").where(
+            "known IS NULL OR retrieved_on > known").select(*changed_comments.columns)
+    merged = score_corpus(model, newer, submissions, keep=("retrieved_on",)).select(*SCORED_COLUMNS, "retrieved_on")
+    counted = with_story(drop_marked(newer), submissions).select("id")
+    marks = newer.join(counted, "id", "left_anti").select(F.col("id").alias("comment_id"), "retrieved_on")
+    merged = merged.unionByName(marks, allowMissingColumns=True)
+    if stored is not None:
+        kept = stored.join(newer.select(F.col("id").alias("comment_id")), "comment_id", "left_anti")
+        merged = kept.select(*merged.columns).unionByName(merged)
+    merged.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def scored_rows(stored: DataFrame) -> DataFrame:
+    """The scored table without the marks of dropped versions."""
+    return stored.where("pos IS NOT NULL")

@@ -242,7 +242,11 @@ def labelled_training_terms_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def fit_vocabulary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary terms and their labelled-row counts; an empty one is an error."""
-    vocab = ml.fit_vocabulary(ml.training_table(_labelled(spark, data_dir)))
+    training = ml.training_table(_labelled(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vocab = session.saved(ml.fit_vocabulary(training), "vocabulary")
+    finally:
+        training.unpersist()
     if vocab.isEmpty():
         raise ml.EmptyVocabularyError(
             f"no term occurs in at least {ml.MIN_DOCS} labelled comments")

@@ -69,6 +69,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/threadpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the work folder and read back.
+
+    What follows starts from files, so a lost executor costs no more than the current step."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_path(spark: SparkSession, name: str, *parts: str) -> str:
     """A path under the work folder that is the same for the same inputs."""
     digest = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p

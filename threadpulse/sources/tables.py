@@ -48,6 +48,7 @@ def read_labels(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     if fmt == "csv":
         df = (spark.read.option("header", True).option("inferSchema", False)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("escape", '"').option("multiLine", True)  # labels may hold quotes and line breaks
               .csv(path))
     else:
         df = spark.read.schema(schemas.COMMENT_LABELS).parquet(path)
