@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.llm.tables import free_name
+
 START, MIDDLE, END = "<|turn|>", "<|says|>", "<|end|>"
 # Strings that tokenizers of chat models take for control tokens: <|...|>, <s>, </s>, [INST], [/INST],
 # <<SYS>>, <</SYS>>. A backslash after the first character breaks one; one with backslashes gets one more.
 CONTROL = r"(\||/?s>|/?INST\]|</?SYS>>)"
 ESCAPE, UNESCAPE = rf"([<\[])(\\*){CONTROL}", rf"([<\[])\\(\\*){CONTROL}"
 
+LARGEST_RECORD = 128 << 20
+
 # Layouts by an example record. "fields" lists (role, field) pairs in order; "list" names the array of
 # turns with its role and text fields.
 LAYOUTS = {
@@ -58,16 +62,21 @@ def canonical_turns(records: DataFrame, column: str = "record") -> DataFrame:
     """Add ``layout`` and ``turns`` (array of role, text) for the JSON records in ``column``.
 
     Missing texts and roles become empty. A record that isn't JSON, or whose field paths
-    match no layout, keeps its row with a NULL layout and no turns.
+    match no layout, keeps its row with a NULL layout and no turns. Texts may have over 20 million
+    characters, where Spark's parser stops by default. A record that is too large for a VARIANT
+    (128 MB) can't be told from one that isn't JSON, and is an error. Other columns stay.
     """
-    parsed = records.withColumn("parsed", F.try_parse_json(column))
-    parsed = parsed.withColumn("seen", layout_fingerprint(F.col("parsed")))
+    json, seen = free_name(records, "parsed"), free_name(records, "seen")
+    record = F.from_json(column, "variant", {"maxStringLen": str(2**31 - 1)})
+    too_large = record.isNull() & (F.octet_length(column) >= LARGEST_RECORD)
+    parsed = records.withColumn(json, F.when(too_large, F.raise_error(F.lit("a chat record has 128 MB or more"))).otherwise(record))
+    parsed = parsed.withColumn(seen, layout_fingerprint(F.col(json)))
     name, turns = F.lit(None).cast("string"), F.array().cast("array<struct<role:string,text:string>>")
     for key, layout in LAYOUTS.items():
-        same = F.col("seen") == layout_fingerprint(F.parse_json(F.lit(layout["example"])))
+        same = F.col(seen) == layout_fingerprint(F.parse_json(F.lit(layout["example"])))
         name = F.when(same, F.lit(key)).otherwise(name)
-        turns = F.when(same, _turns(F.col("parsed"), layout)).otherwise(turns)
-    return parsed.withColumn("layout", name).withColumn("turns", turns).drop("parsed", "seen")
+        turns = F.when(same, _turns(F.col(json), layout)).otherwise(turns)
+    return parsed.withColumn("layout", name).withColumn("turns", turns).drop(json, seen)
 
 
 def escape(text: Column) -> Column:
@@ -97,9 +106,10 @@ def format_turns(conversations: DataFrame, trained_role: str = "assistant") -> D
                         F.when(turn["trained"], F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    whole = F.array_join(F.transform("marked", lambda t: F.concat(t["head"], t["text"], F.lit(END))), "")
-    return (conversations.withColumn("marked", marked).withColumn("formatted", whole)
-            .withColumn("loss_spans", F.aggregate("marked", begin, add)["spans"]).drop("marked"))
+    turns = free_name(conversations, "marked")
+    whole = F.array_join(F.transform(turns, lambda t: F.concat(t["head"], t["text"], F.lit(END))), "")
+    return (conversations.withColumn(turns, marked).withColumn("formatted", whole)
+            .withColumn("loss_spans", F.aggregate(turns, begin, add)["spans"]).drop(turns))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -92,16 +92,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     a pick number and are taken together. Columns of the added names are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
-    pick = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - PICK_BITS)
+    pick = F.shiftrightunsigned(F.xxhash64(docs["doc_id"], docs["text"]), 64 - PICK_BITS)
     sizes = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), pick.alias("pick")),
                    "mix-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = _thresholds(sizes.where("size > 0"), source_targets(totals, weights, max_repeats))
     plan = staged(plan, "mix-thresholds").withColumnRenamed("source", "mix_source")
-    copies = (F.col("repeats") + (pick < F.col("edge")).cast("long")).cast("int")
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("mix_source")), "left")
+    copies = (plan["repeats"] + (pick < plan["edge"]).cast("long")).cast("int")
+    return (docs.join(plan, docs["source"].eqNullSafe(plan["mix_source"]), "left")
             .select(*[docs[c] for c in docs.columns], word_count(docs["text"]).alias("size"),
-                    "source_size", "target", copies.alias("copies")))
+                    plan["source_size"], plan["target"], copies.alias("copies")))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadpulse.llm.tables import map_batches, read_llm_table
+from threadpulse.llm.tables import free_name, map_batches, read_llm_table
 from threadpulse.llm.wordarrays import slices
 from threadpulse.session import fresh_path
 
@@ -115,8 +115,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
     counted = map_batches(misses, count_texts(definition, tokenizer), CACHE_SCHEMA)
     counted.write.mode("append").parquet(cache_dir)
     docs = docs.drop("n_tokens")
-    counts = read_cache(spark, cache_dir, tokenizer).withColumnRenamed("content", "counted")
-    return docs.join(counts, digest == F.col("counted")).select(*docs.columns, "n_tokens")
+    key = free_name(docs, "content")
+    # Digested before the join, which then needs no text unless the caller does. The second key makes
+    # Spark deal out the counts anew, and only then can it split the rows of a very common text.
+    keyed, counts = docs.withColumn(key, digest), read_cache(spark, cache_dir, tokenizer)
+    same = (keyed[key] == counts["content"]) & (F.substring(keyed[key], 1, 4) == F.substring(counts["content"], 1, 4))
+    return keyed.join(counts, same).select(*[keyed[c] for c in docs.columns], counts["n_tokens"])
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
