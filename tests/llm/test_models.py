@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from corpus_rows import frame, texts
+from threadpulse.llm import blocks as bl
+from threadpulse.llm import lmscore
 from threadpulse.llm.language import LanguageModel, identify_language, train_language_model
 from threadpulse.llm.lmscore import score_texts
 
@@ -74,6 +77,40 @@ def test_scores(spark, none):
         base = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in own)
         assert found[i].base_score == pytest.approx(base)
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(own), sum(seen[w] > 0 for w in own), total)
+    # The score, from counts of words and pairs in plain dictionaries.
+    blocks = bl.pack_documents(docs)
+    weights, by_class, words_of = lmscore.train_classes(blocks), Counter(), Counter()
+    kinds = dict(zip([w for own in tokens.values() for w in own], lmscore.Tokens(pa.array([t for _, t, *_ in rows], pa.string())).kind))
+    for w, n in seen.items():
+        by_class[kinds[w]] += n
+        words_of[kinds[w]] += 1
+    pairs = Counter(pair for i, own in tokens.items() if i % 4 != 1 for pair in zip([None, *own], own))
+    groups = defaultdict(list)
+    for n in seen.values():
+        groups[int(math.log2(n))].append(n)
+    growth = lmscore.follower_growth(np.array([sum(g) for g in groups.values()]), np.array([len(g) for g in groups.values()]), len(pairs))
+    assert sum(len(g) * (sum(g) / len(g)) ** growth for g in groups.values()) == pytest.approx(len(pairs))
+
+    def softmax(w, context):
+        share = (seen[w] + 0.1) / (by_class[kinds[w]] + 0.1 * (words_of[kinds[w]] + 1))
+        return math.exp(lmscore.class_log_probabilities(weights, np.array([context]))[0][kinds[w]]) * share
+
+    def probability(w, before, context):
+        n = seen[before]
+        new = growth * n ** (growth - 1) if n else 1
+        return new * softmax(w, context) + ((1 - new) * pairs[before, w] / n if n else 0)
+
+    for i in (0, 1, 5, 40, 41):
+        own, contexts = tokens[i], lmscore.Tokens(pa.array([rows[i][1]], pa.string())).context
+        want = sum(math.log10(probability(w, b, c)) for w, b, c in zip(own, [None, *own], contexts))
+        assert found[i].score == pytest.approx(want, rel=1e-4)
+    # All next tokens together, with an unseen one of each class, are certain.
+    context = int(contexts[3])
+    rest = np.exp(lmscore.class_log_probabilities(weights, np.array([context]))[0])
+    unseen = sum(rest[k] * 0.1 / (by_class[k] + 0.1 * (words_of[k] + 1)) for k in range(lmscore.CLASSES))
+    n = seen[own[2]]
+    total_probability = sum(probability(w, own[2], context) for w in seen) + unseen * (growth * n ** (growth - 1) if n else 1)
+    assert total_probability == pytest.approx(1, rel=1e-4)
     held_out = [r for i, r in found.items() if i % 4 == 1]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert score_texts(none.withColumn("training", F.lit(True))).count() == 0

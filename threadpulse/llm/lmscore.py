@@ -1,14 +1,19 @@
 """Score texts with a hashed maximum-entropy language model with class-factored softmax.
 
-The probability of a token is that of its class in context, times its share of the class.
+The softmax gives a token the probability of its class in context, times its share of the class.
 Classes come from a token's last two bytes, so unseen tokens have one too. The class
 softmax has hashed features of the two tokens before: the last token's bucket (n-gram), the
 class of the one before it (skip), and both classes. All training tokens
 enter as counts of (context, class), of which there is a fixed number. Tasks compute the
 gradient over their share of the counts, and the driver adds the tasks' weight-sized sums.
 
-Token counts are exact at any vocabulary size: every block of documents asks for the counts
-of the tokens it holds.
+Which word of a class follows depends on the word before. So hashed counts of all neighbouring
+pairs of the training texts take part too: where a word has followed the one before, that counts
+with the chance that the next follower is a known one, and the softmax speaks for new ones.
+How that chance grows with a word's count is fitted to how many different pairs there are.
+
+Counts are exact at any vocabulary size: every block of documents asks for the counts of the
+tokens and pairs it holds.
 """
 
 from __future__ import annotations
@@ -26,7 +31,8 @@ from threadpulse.llm.language import fold
 from threadpulse.llm.tables import map_batches, read_llm_table, staged
 from threadpulse.llm.wordarrays import SPACES, find_words, lower_table, word_bytes, word_hashes
 
-CLASSES, BUCKETS = 32, 512
+CLASS_BITS, BUCKETS = 5, 512
+CLASSES = 1 << CLASS_BITS
 CONTEXTS = BUCKETS * CLASSES
 FEATURE_ROWS = 1 << 13
 SMOOTHING = 0.1
@@ -49,6 +55,9 @@ class Tokens:
         self.hashes = np.insert(hashes, words.first[1:], END)
         self.kind = (self.hashes & np.uint64(CLASSES - 1)).astype(np.int64)
         # The end token of the text before, or of the batch, stands in front of each text.
+        self.before = np.roll(self.hashes, 1)
+        pairs = (self.before * np.uint64(0xA24BAED4963EE407) ^ self.hashes) * np.uint64(0x9FB21C651E98DF25)
+        self.pairs = (pairs ^ pairs >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         bucket = self.kind * (BUCKETS // CLASSES) + ((self.hashes >> np.uint64(40)) % np.uint64(BUCKETS // CLASSES)).astype(np.int64)
         last, skip = np.roll(bucket, 1), np.roll(self.kind, 2)
         skip[self.first[:-1]] = 0
@@ -113,26 +122,70 @@ def train_classes(blocks: DataFrame, rounds: int = 12) -> np.ndarray:
 
 
 def total_counts(asked: pa.Table) -> np.ndarray:
-    """Corpus count of each token asked for, with a mark on one entry of each token."""
+    """Corpus count of each token asked for, with its class, and a mark on one entry of each token."""
     hashes, _ = bl.joined(asked.column("hashes"), np.uint64)
     counts, _ = bl.joined(asked.column("more"), np.int64)
     distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    total = np.bincount(which, counts, len(distinct)).astype(np.int64)[which] << 1
+    total = np.bincount(which, counts, len(distinct)).astype(np.int64)[which] << CLASS_BITS + 1
+    total |= (hashes & np.uint64(CLASSES - 1)).astype(np.int64) << 1
     total[first] |= 1
     return total
 
 
+def total_pairs(asked: pa.Table) -> np.ndarray:
+    """Corpus count of each pair asked for, with a mark on one entry of each pair."""
+    hashes, _ = bl.joined(asked.column("hashes"), np.uint32)
+    counts, _ = bl.joined(asked.column("more"), np.int32)
+    distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    total = np.bincount(which, counts, len(distinct)).astype(np.uint32)[which] << np.uint32(1)
+    total[first] |= np.uint32(1)
+    return total
+
+
 def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(kind, n, v): training tokens and distinct ones in each class."""
-    n, v = np.zeros((2, CLASSES), np.int64)
+    """(kind, n, v): training tokens and distinct ones in each class, and, from kind CLASSES on,
+    of those with about 2, 4, 8 ... occurrences."""
+    n, v = np.zeros((2, CLASSES + 64), np.int64)
     for batch in batches:
-        for payload, said in zip(batch.column("docs"), batch.column("counts")):
-            kind = np.unique(Tokens(bl.unpack(payload).column("text")).hashes) & np.uint64(CLASSES - 1)
-            total = bl.read_answers(said, np.int64)
-            once = (total & 1 == 1) & (total > 1)
-            n += np.bincount(kind[once].astype(int), total[once] >> 1, CLASSES).astype(np.int64)
-            v += np.bincount(kind[once].astype(int), minlength=CLASSES)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(n), pa.array(v)], names=["kind", "n", "v"])
+        for said in batch.column("counts"):
+            found = bl.read_answers(said, np.int64)
+            found = found[found & 1 == 1]
+            total = found >> CLASS_BITS + 1
+            for kind in (found >> 1 & CLASSES - 1, CLASSES + np.log2(np.maximum(total, 1)).astype(int)):
+                n += np.bincount(kind, total, len(n)).astype(np.int64)
+                v += np.bincount(kind[total > 0], minlength=len(n))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n), pa.array(v)], names=["kind", "n", "v"])
+
+
+def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = 0
+    for batch in batches:
+        for said in batch.column("pairs"):
+            total = bl.read_answers(said, np.uint32)
+            found += int(((total & np.uint32(1) == 1) & (total > 1)).sum())
+    yield pa.RecordBatch.from_arrays([pa.array([found])], names=["n"])
+
+
+def follower_growth(n: np.ndarray, v: np.ndarray, pairs: int) -> float:
+    """The power b for which words that occur n times have n**b different followers, ``pairs`` in all.
+
+    ``n`` and ``v`` are occurrences and words in groups of about equally frequent ones."""
+    n, v = n[v > 0] / v[v > 0], v[v > 0]
+    low, high = 0.0, 1.0
+    for _ in range(40):
+        middle = (low + high) / 2
+        low, high = (middle, high) if (v * n ** middle).sum() < pairs else (low, middle)
+    return high
+
+
+def with_followers(model: np.ndarray, pair: np.ndarray, before: np.ndarray, growth: float) -> np.ndarray:
+    """Probability of tokens from the softmax's, their count after the token before, and its count.
+
+    As a word's followers number n**b, the next one is new with a chance of b * n**(b - 1). Over all
+    tokens, both parts sum to 1, and so does the result."""
+    count = np.maximum(before, 1).astype(float)
+    new = np.where(before > 0, growth * count ** (growth - 1), 1.0)
+    return (1 - new) * pair / count + new * model
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -146,7 +199,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score").withColumn(
         "training", F.coalesce("training", F.lit(False)))
     blocks = bl.pack_documents(docs)
-    bits = bl.range_bits((blocks.agg(F.sum("n_words")).first()[0] or 0) / 5)
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    bits, pair_bits = bl.range_bits(n_words / 5), bl.range_bits(n_words)
 
     def tokens_asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,32 +212,50 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 counts = np.bincount(which, learned, len(distinct)).astype(np.int64)
                 yield bl.questions(number, bits, distinct, distinct, counts)
 
+    def pairs_asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, payload in zip(batch.column("block").to_pylist(), batch.column("docs")):
+                docs = bl.unpack(payload)
+                tokens = Tokens(docs.column("text"))
+                learned = np.repeat(docs.column("training").to_numpy(zero_copy_only=False), np.diff(tokens.first))
+                distinct, which = np.unique(tokens.pairs, return_inverse=True)
+                counts = np.bincount(which, learned, len(distinct)).astype(np.int32)
+                # The bits of the range and 32 more stand for a pair.
+                rest = ((distinct << np.uint64(pair_bits)) >> np.uint64(32)).astype(np.uint32)
+                yield bl.questions(number, pair_bits, distinct, rest, counts)
+
     weights = train_classes(blocks)
-    known = blocks.join(bl.ask(blocks, tokens_asked, total_counts, "counts"), "block", "left")
-    sizes = map_batches(known, vocabulary, "kind long, n long, v long").groupBy("kind").agg(F.sum("n"), F.sum("v")).collect()
-    n, v = np.zeros((2, CLASSES))
+    counts, pairs = bl.ask(blocks, tokens_asked, total_counts, "counts"), bl.ask(blocks, pairs_asked, total_pairs, "pairs")
+    sizes = map_batches(counts.select("counts"), vocabulary, "kind long, n long, v long").groupBy("kind").agg(F.sum("n"), F.sum("v")).collect()
+    n, v = np.zeros((2, CLASSES + 64))
     for kind, tokens, distinct in sizes:
         n[kind], v[kind] = tokens, distinct
+    growth = follower_growth(n[CLASSES:], v[CLASSES:], map_batches(pairs.select("pairs"), distinct_pairs, "n long").agg(F.sum("n")).first()[0] or 0)
+    n, v = n[:CLASSES], v[:CLASSES]
     of_class, of_all = np.log10(n + SMOOTHING * (v + 1)), np.log10(n.sum() + SMOOTHING * (v.sum() + 1))
     train_tokens = int(n.sum())
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for payload, said in zip(batch.column("docs"), batch.column("counts")):
+            for payload, said, followed in zip(*map(batch.column, ("docs", "counts", "pairs"))):
                 docs = bl.unpack(payload)
                 tokens = Tokens(docs.column("text"))
-                count = (bl.read_answers(said, np.int64) >> 1)[np.unique(tokens.hashes, return_inverse=True)[1]]
+                count = (bl.read_answers(said, np.int64) >> CLASS_BITS + 1)[np.unique(tokens.hashes, return_inverse=True)[1]]
+                pair = (bl.read_answers(followed, np.uint32) >> np.uint32(1))[np.unique(tokens.pairs, return_inverse=True)[1]]
                 context, which = np.unique(tokens.context, return_inverse=True)
                 by_class = class_log_probabilities(weights, context)[which, tokens.kind] / np.log(10)
                 share = np.log10(count + SMOOTHING)
-                sums = [np.add.reduceat(x, tokens.first[:-1]) for x in (
-                    count > 0, share - of_all, by_class + share - of_class[tokens.kind])]
+                model = 10 ** (by_class + share - of_class[tokens.kind])
+                # The end token, which every text has once, stands before each text.
+                blended = np.log10(with_followers(model, pair, np.roll(count, 1), growth))
+                sums = [np.add.reduceat(x, tokens.first[:-1]) for x in (count > 0, share - of_all, blended)]
                 yield pa.RecordBatch.from_arrays(
                     [*docs.columns, pa.array(np.diff(tokens.first)), pa.array(sums[0].astype(np.int64)),
                      pa.array([train_tokens] * docs.num_rows, pa.int64()), pa.array(sums[1]), pa.array(sums[2])],
                     names=[*docs.schema.names, *[f.name for f in added]])
 
     added = T.StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double").fields
+    known = blocks.join(counts, "block", "left").join(pairs, "block", "left")
     return map_batches(known, scored, T.StructType(docs.schema.fields + added))
 
 
