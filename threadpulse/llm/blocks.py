@@ -31,7 +31,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text", BLOCK_BYTES):
             part = part.take(pc.sort_indices(part.column("doc_id")))
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as writer:
                 writer.write_batch(part)
             n_words = int(find_words(part.column("text"), word_bytes(SPACES)).first[-1])
             yield pa.RecordBatch.from_arrays(
@@ -53,6 +53,17 @@ def range_bits(n_hashes: float) -> int:
     return max(6, math.ceil(math.log2(max(1, n_hashes / RANGE_HASHES))))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones, and so on: sorted hashes and small
+    counts then compress well on their way."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+
+
+def unpacked(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
 def questions(block: int, bits: int, hashes: np.ndarray, sent: np.ndarray, more: np.ndarray | None = None) -> pa.RecordBatch:
     """A row for each range that the sorted ``hashes`` reach, with what is ``sent`` for them.
 
@@ -60,8 +71,8 @@ def questions(block: int, bits: int, hashes: np.ndarray, sent: np.ndarray, more:
     parts = (hashes >> np.uint64(64 - bits)).astype(np.int32)
     cuts = np.flatnonzero(np.diff(parts)) + 1
     begins = np.concatenate(([0], cuts)) if len(parts) else np.empty(0, np.int64)
-    pieces = [x.tobytes() for x in np.split(sent, cuts)][:len(begins)]
-    extra = [b""] * len(begins) if more is None else [x.tobytes() for x in np.split(more, cuts)][:len(begins)]
+    pieces = [packed(x) for x in np.split(sent, cuts)][:len(begins)]
+    extra = [b""] * len(begins) if more is None else [packed(x) for x in np.split(more, cuts)][:len(begins)]
     return pa.RecordBatch.from_arrays(
         [pa.array(parts[begins], pa.int32()), pa.array([block] * len(begins), pa.int64()),
          pa.array(pieces, pa.binary()), pa.array(extra, pa.binary())], names=["part", "block", "hashes", "more"])
@@ -69,7 +80,7 @@ def questions(block: int, bits: int, hashes: np.ndarray, sent: np.ndarray, more:
 
 def joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The arrays of all rows in one, and the length of each."""
-    lists = [np.frombuffer(x.as_buffer(), kind) for x in column]
+    lists = [unpacked(x.as_buffer(), kind) for x in column]
     return np.concatenate(lists), np.array([len(x) for x in lists])
 
 
@@ -82,7 +93,7 @@ def ask(blocks: DataFrame, question: Callable, answer: Callable[[pa.Table], np.n
         values, sizes = answer(asked), joined(asked.column("hashes"), np.uint8)[1]
         ends = np.cumsum(sizes * len(values) // max(1, sizes.sum()))[:-1]
         return pa.table({"block": asked.column("block"), "part": asked.column("part"),
-                         "said": pa.array([x.tobytes() for x in np.split(values, ends)], pa.binary())})
+                         "said": pa.array([packed(x) for x in np.split(values, ends)], pa.binary())})
 
     asked = map_batches(blocks, question, "part int, block long, hashes binary, more binary")
     answers = asked.groupBy("part").applyInArrow(answered, "block long, part int, said binary")
@@ -92,4 +103,4 @@ def ask(blocks: DataFrame, question: Callable, answer: Callable[[pa.Table], np.n
 
 def read_answers(answers: pa.Scalar, kind: type) -> np.ndarray:
     """A block's answers in order of its hashes."""
-    return np.frombuffer(b"".join(a["said"] for a in answers.as_py() or []), kind)
+    return np.concatenate([np.empty(0, kind), *[unpacked(a["said"], kind) for a in answers.as_py() or []]])
