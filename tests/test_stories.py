@@ -11,6 +11,7 @@ from threadpulse import schemas
 from threadpulse.plans import jobs
 from threadpulse.streaming import jobs as st
 from threadpulse.streaming import stories
+from threadpulse.streaming.generations import generation
 
 
 def test_stories_are_the_same_in_any_batches(spark, tmp_path):
@@ -34,7 +35,7 @@ def test_stories_are_the_same_in_any_batches(spark, tmp_path):
             before.limit(3).write.parquet(f"{table}/broken{k}/folded")  # folding that ends here
         run()
         assert len(list((tmp_path / str(seed) / "table").glob("*/batch-*"))) == n
-        assert spark.read.parquet(stories.generation(spark, table) + "/*").count() < len(own) + 50
+        assert spark.read.parquet(generation(spark, table) + "/*").count() < len(own) + 50
         results.append(rows_of(stories.story_sentiment(spark, table, inputs["submissions"])))
     assert results[0] == results[1]
     want = defaultdict(list)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from threadpulse import schemas
 from threadpulse.operators import aggregate as agg
-from threadpulse.operators.prepare import attach_stories
+from threadpulse.operators.prepare import US_STATES, attach_stories
 from threadpulse.operators.tokenize import sanitize
 from threadpulse.sources.tables import read_table
 from threadpulse.streaming import jobs as st
+from threadpulse.streaming.generations import generation
 
 from table_rows import rows_of
 
@@ -76,6 +77,22 @@ def test_rollup_counts_late_rows_once(spark):
     assert rows_of(got) == rows_of(want.select("day", "pos", "neg"))
 
 
+def test_rollup_reads_few_folders_after_many_batches(spark, tmp_path):
+    sums, schema = {}, "state string, pos int, neg int"
+    for i in range(8):
+        # Every batch brings Ohio again, and a state that no later batch has.
+        rows = [("Ohio", i % 2, 1), (US_STATES[i], 1, i % 2)]
+        for state, *flags in rows:
+            sums.setdefault(state, []).append(flags)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / str(i)))
+        sink = str(tmp_path / "table")
+        st.run_to_end(st.state_rollup(st.read_stream(spark, f"{tmp_path}/in/*", schema), sink, str(tmp_path / "ck"), fold_every=3))
+        st.read_maintained(spark, sink, "state", "string").limit(1).write.parquet(f"{sink}/broken{i}/folded")  # folding that ends here
+        got = {r.state: (r.pos, r.neg) for r in st.read_maintained(spark, sink, "state", "string").collect()}
+        assert got == {state: tuple(sum(x) / len(x) for x in zip(*flags)) for state, flags in sums.items()}
+        assert len(os.listdir(generation(spark, sink))) <= 3
+
+
 def test_ingest_stream_drops_repeats_across_batches(spark):
     base = tempfile.mkdtemp(prefix="stream-ingest-")
     landing = f"{base}/in"

@@ -4,8 +4,8 @@ Every stream keeps its progress in a checkpoint folder, so a stopped job picks
 up where it left off. Sinks are Parquet file sinks, whose commit log makes each
 micro-batch land exactly once even when a batch is retried after a failure. The
 rollups keep per-key running means in the state store and write each batch's
-changed keys under the batch id, so a replayed batch overwrites itself instead
-of counting twice.
+changed keys to a folder of its own, so a replayed batch overwrites itself instead
+of counting twice. Those folders are folded from time to time.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from threadpulse.operators import model as ml
 from threadpulse.operators.prepare import attach_stories, drop_marked, keep_state_flairs
 from threadpulse.operators.tokenize import sanitize, with_terms
 from threadpulse.sources import dump as dp
+from threadpulse.streaming.generations import FOLD_EVERY, fold, read_batches, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, schema=schemas.COMMENTS,
@@ -94,42 +95,50 @@ def ingest_stream(lines: DataFrame, table_sink: str, quarantine_sink: str, check
 
 
 def maintain_sentiment(flagged: DataFrame, key: str, sink: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Keep per-key positive and negative shares over a stream of flagged rows.
 
     No watermark is set, so a row arriving months late still updates its own
-    key. Each batch writes the keys it changed to ``sink/batch_id=<n>``,
-    overwriting that folder if the batch is replayed; ``read_maintained`` takes
-    the newest value of each key.
+    key. Each batch adds the keys it changed to ``sink``, and ``read_maintained``
+    takes the newest value of each key. After every ``fold_every`` batches only
+    those values are kept, so that reading stays as quick as after the first.
     """
     running = flagged.groupBy(key).agg(F.avg("pos").alias("pos"), F.avg("neg").alias("neg"))
+    key_type = running.schema[key].dataType.simpleString()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), sink, batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold(batch.sparkSession, sink, newest_shares(batch.sparkSession, sink, key, key_type))
 
     writer = (running.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
+              .foreachBatch(add_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def newest_shares(spark: SparkSession, sink: str, key: str, key_type: str) -> DataFrame:
+    """Each key's row from the newest batch that changed it, with that batch's id."""
+    updates = read_batches(spark, sink, f"{key} {key_type}, pos double, neg double, batch_id bigint")
+    latest = updates.groupBy(key).agg(F.max_by(F.struct("pos", "neg", "batch_id"), "batch_id").alias("v"))
+    return latest.select(key, "v.*")
+
+
 def read_maintained(spark: SparkSession, sink: str, key: str, key_type: str) -> DataFrame:
-    """The current shares per key: each key's row from the newest batch."""
-    schema = f"{key} {key_type}, pos double, neg double, batch_id bigint"
-    updates = spark.read.schema(schema).parquet(sink)
-    latest = updates.groupBy(key).agg(F.max_by(F.struct("pos", "neg"), "batch_id").alias("v"))
-    return latest.select(key, "v.pos", "v.neg")
+    """The current shares per key."""
+    return newest_shares(spark, sink, key, key_type).drop("batch_id")
 
 
 def daily_rollup(flagged: DataFrame, sink: str, checkpoint: str, tz: str = "UTC",
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Per-day shares over a stream of flagged corpus rows."""
-    return maintain_sentiment(agg.with_day(flagged, tz), "day", sink, checkpoint, available_now)
+    return maintain_sentiment(agg.with_day(flagged, tz), "day", sink, checkpoint, available_now, fold_every)
 
 
-def state_rollup(flagged: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def state_rollup(flagged: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                 fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Per-state shares over a stream of flagged corpus rows."""
-    return maintain_sentiment(keep_state_flairs(flagged, "state"), "state", sink, checkpoint, available_now)
+    return maintain_sentiment(keep_state_flairs(flagged, "state"), "state", sink, checkpoint, available_now, fold_every)
 
 
 def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:

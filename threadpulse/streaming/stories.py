@@ -2,19 +2,11 @@
 
 Each batch adds one row for every comment that it brings a version of: when that version was
 crawled, its story, and its flags if it counts. So a version that doesn't count is remembered too, and no
-older one takes its place later. The rows lie in a folder a batch, which a repeated batch overwrites.
-
-From time to time the folders are folded into the first of a new generation, with one row a
-comment. Readers switch to it once it is complete (see ``sources.models``, which does the same for
-models), and only read the current generation. So reading doesn't slow down with the number of
-batches, and folding that breaks off changes nothing. Older generations are left for the store's
-own clean-up.
+older one takes its place later. Folding the batches leaves one row a comment (see ``generations``).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,51 +16,41 @@ from threadpulse.functions.scalar import strip_id_prefix
 from threadpulse.operators import aggregate as agg
 from threadpulse.operators.prepare import latest_versions
 from threadpulse.plans import jobs
-from threadpulse.sources.models import latest_release, release
 from threadpulse.sources.tables import read_table, table_pattern
 from threadpulse.streaming import jobs as st
+from threadpulse.streaming.generations import FOLD_EVERY, fold, read_batches, write_batch
 
 VERSIONS = "comment_id string, retrieved_on long, story_id string, created_utc long, pos int, neg int"
-FOLD_EVERY = 50
-
-
-def generation(spark: SparkSession, table: str) -> str:
-    """The folder that holds the current rows of ``table``."""
-    newest = latest_release(spark, table)
-    return f"{table}/{newest.folder if newest else 'start'}"
 
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame:
     """The newest version of every comment; ``story_id`` is NULL where it doesn't count."""
-    return latest_versions(spark.read.schema(VERSIONS).parquet(f"{generation(spark, table)}/*"), key="comment_id")
+    return latest_versions(read_batches(spark, table, VERSIONS), key="comment_id")
 
 
 def fold_batches(spark: SparkSession, table: str) -> None:
     """Start a new generation of ``table`` with one row a comment."""
-    folder = f"{table}/{uuid.uuid4().hex[:12]}"
-    read_versions(spark, table).write.parquet(f"{folder}/folded")
-    release(spark, table, folder)
+    fold(spark, table, read_versions(spark, table))
 
 
 def story_stream(comments: DataFrame, model, submissions: DataFrame, table: str, checkpoint: str,
                  available_now: bool = True, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Keep the comment versions behind ``story_sentiment`` in ``table``, whatever the order of arrival."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newest = session.spread(latest_versions(batch)).persist()
         try:
             flagged = jobs.score_once(model, newest, submissions).select("comment_id", "pos", "neg")
             kept = newest.select(F.col("id").alias("comment_id"), "retrieved_on", "link_id", "created_utc").join(flagged, "comment_id", "left")
             kept = kept.withColumn("story_id", F.when(F.col("pos").isNotNull(), strip_id_prefix("link_id")))
-            kept.select("comment_id", "retrieved_on", "story_id", "created_utc", "pos", "neg").write.mode("overwrite").parquet(
-                f"{generation(spark, table)}/batch-{batch_id}")
+            write_batch(kept.select("comment_id", "retrieved_on", "story_id", "created_utc", "pos", "neg"), table, batch_id)
         finally:
             newest.unpersist()
         if (batch_id + 1) % fold_every == 0:
             fold_batches(spark, table)
 
-    writer = comments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = comments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
