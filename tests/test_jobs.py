@@ -48,6 +48,15 @@ def test_upsert_keeps_the_newest_version(spark, submissions, model, tmp_path):
     assert sorted(map(repr, twice.collect())) == sorted(map(repr, once.collect()))
 
 
+def test_no_filter_repeats_the_tokenizer_or_a_model(spark, submissions, model):
+    # Both stories are hot here, so the join is salted.
+    rows = comments(spark, [(f"c{i}", f"t3_s{i % 2 + 1}", "good", 1, i) for i in range(9)])
+    plan = jobs.score_corpus(model, rows, submissions)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert "regexp_replace" in plan and "_row_salt" in plan and filters
+    assert not [line for line in filters if "regexp_replace" in line or "UDF" in line]
+
+
 def test_unreadable_models_are_not_replaced(spark, tmp_path):
     broken = tmp_path / "models"
     broken.mkdir()
