@@ -129,3 +129,26 @@ def test_mix_comes_near_its_targets(docs, none, data):
     again = mix_sources(docs.where("length(text) < 5000").repartition(7)).collect()
     assert {(r.doc_id, r.copies) for r in again} == {(r.doc_id, r.copies) for r in mixed}
     assert mix_sources(none).count() == 0
+
+
+def test_mix_equals_taking_documents_in_order_of_their_numbers(spark):
+    # Made-up texts: one source holds most words, one has a single long text, one is blank.
+    rng = random.Random(5)
+    rows = [(i, " ".join(["w"] * rng.choice([1, 3, 10, 40])), rng.choice("aaaaab")) for i in range(400)]
+    rows += [(1000, "w " * 500, "c"), (1001, " ", "d"), (1002, None, "d"), (1003, "w w", None), (1004, "w", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pick = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 4).alias("pick")
+    picks = {r.doc_id: r.pick for r in docs.select("doc_id", pick).collect()}
+    sizes = {i: len((text or "").split()) for i, text, _ in rows}
+    members = {source: sorted((i for i, _, own in rows if own == source), key=picks.get) for _, _, source in rows}
+    targets, want = level_targets({s: sum(map(sizes.get, own)) for s, own in members.items()}, (1, 2, 3), 3), {}
+    for source, own in members.items():
+        total = sum(map(sizes.get, own))
+        whole = int(targets[source] / total + 1e-9) if total else 0
+        need = targets[source] - whole * total
+        for i in own:
+            # A text is taken once more if that brings the source nearer to its target.
+            more = sizes[i] > 0 and 2 * need >= sizes[i]
+            need = need - sizes[i] if more else need if sizes[i] == 0 else 0
+            want[i] = sizes[i] * (whole + more)
+    assert {r.doc_id: r.size * r.copies for r in mix_sources(docs).collect()} == want
