@@ -98,3 +98,8 @@ def test_saved_and_reloaded_model_scores_the_same(spark, trained):
     a = {r.id: (r.p_pos, r.p_neg) for r in ml.score(trained.model, terms).collect()}
     b = {r.id: (r.p_pos, r.p_neg) for r in ml.score(reloaded, terms).collect()}
     assert a == b and len(a) == 300
+
+
+def test_gradients_grow_with_the_cores_not_with_the_rows():
+    assert [ml.partitions_for(rows, cores=12) for rows in (0, 3_000, 20_000, 340_000, 2_000_000)] == [1, 1, 5, 12, 12]
+    assert ml.partitions_for(10_000_000, cores=12) == 40  # none is too large for an executor

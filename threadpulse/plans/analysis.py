@@ -96,7 +96,7 @@ def score_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         vectorizer = ml.vocabulary_model(ml.fit_vocabulary(rows))
         vectors = pr.assign_half(vectorizer.transform(rows.join(stories, "story"))).select(
             "half", "features", "c_score", "s_score", "positive", "negative")
-        vectors = vectors.repartition(ml.partitions_for(rows.count())).persist(StorageLevel.MEMORY_AND_DISK)
+        vectors = vectors.repartition(ml.partitions_for(rows.count(), spark.sparkContext.defaultParallelism)).persist(StorageLevel.MEMORY_AND_DISK)
         n = vectors.count()
 
         def quality(case: tuple[str, str]) -> tuple[str, str, float | None]:
