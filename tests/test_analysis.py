@@ -124,6 +124,12 @@ def test_state_effects_add_up(spark, forum, weights):
         assert r.neg_effect == pytest.approx((r.state_use - r.corpus_use) * weight["negative", r.term], abs=1e-9)
 
 
+def test_term_uses_of_states_are_never_broadcast(spark, forum):
+    """They are a number for each state and term, however small their file is."""
+    plan = analysis.explain_state_sentiment(spark, forum[0])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_corrected_reports(spark, forum):
     folder, rows = forum
     found = analysis.corrected_sentiment_reports(spark, folder).collect()

@@ -136,11 +136,14 @@ def explain_state_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = session.saved(corpus.groupBy(state.alias("state")).agg(
         F.count("*").alias("comments"), vector_to_array(Summarizer.sum(F.col("features"))).alias("uses")), "term-use-by-state")
     uses = sums.select("state", "comments", F.posexplode("uses").alias("position", "uses"))
-    whole = uses.groupBy("position").agg((F.sum("uses") / F.sum("comments")).alias("corpus_use"))
+    by_term = uses.groupBy("position").agg(
+        (F.sum("uses") / F.sum("comments")).alias("corpus_use"),
+        F.collect_list(F.struct("state", "comments", (F.col("uses") / F.col("comments")).alias("state_use"))).alias("states"))
     weights = spark.createDataFrame(trained.term_weights()).groupBy("position", "term").agg(
         *[F.max(F.when(F.col("polarity") == polarity, F.col("weight"))).alias(f"{prefix}_weight") for polarity, prefix in ml.POLARITIES.items()])
-    compared = uses.where("state IS NOT NULL").join(whole, "position").join(weights, "position").withColumn(
-        "state_use", F.col("uses") / F.col("comments"))
+    # The saved sums are small files, but hold a number for every state and term: they must not be broadcast.
+    compared = by_term.join(weights.hint("merge"), "position").select(
+        "term", "corpus_use", "pos_weight", "neg_weight", F.inline("states")).where("state IS NOT NULL")
     more = F.col("state_use") - F.col("corpus_use")
     return compared.select("state", "term", "comments", "state_use", "corpus_use",
                            (more * F.col("pos_weight")).alias("pos_effect"), (more * F.col("neg_weight")).alias("neg_effect"))
