@@ -131,3 +131,15 @@ def test_job_on_delivered_files_with_its_own_settings(spark, tmp_path):
     assert overall("low", thresholds=(0.0, 1.0), grid=(1.0, 0.01)) == [(1.0, 0.0)]
     third = round(1 / 3, 6)
     assert overall("middle", thresholds=(0.5, 0.5), grid=(0.01,), cross_validation=False) == [(third, third)]
+
+
+def test_delivered_files_are_parsed_once(spark, tmp_path):
+    """The job reads its inputs several times: from columns, not from the compressed lines."""
+    line = {"id": "c1", "body": "fine, so far", "link_id": "t3_s1", "created_utc": 1, "score": 2}
+    (tmp_path / "comments.json.bz2").write_bytes(bz2.compress(json.dumps(line).encode()))
+    (tmp_path / "stories.json.bz2").write_bytes(bz2.compress(json.dumps({"id": "s1", "title": "a story", "score": 3}).encode()))
+    (tmp_path / "labels.csv").write_text("Input_id,labeldjt\nc1,1\n")
+    inputs = jobs.load_delivered(spark, *[str(tmp_path / name) for name in ("comments.json.bz2", "stories.json.bz2", "labels.csv")])
+    for table in inputs.values():
+        assert table.count() == 1 and all(file.endswith(".parquet") for file in table.inputFiles())
+    assert inputs["comments"].first()["body"] == "fine, so far"
