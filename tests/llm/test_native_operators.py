@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadpulse.llm import chat
-from threadpulse.llm.fingerprints import fingerprint_documents, likeness
+from threadpulse.llm.fingerprints import fingerprint_documents, lexicon, likeness, term_hashes
 from threadpulse.llm.mixing import mix_sources, source_targets
 from threadpulse.llm.urls import judge_urls
 
@@ -51,6 +51,13 @@ def test_fingerprints_of_many_near_copies(spark):
     assert sum(alike(i, i + 1) for i in range(799)) / 799 < 0.05
 
 
+def test_the_lexicon_counts_the_words_of_every_text(spark):
+    # Made-up near copies: all but one word are the same, and that word is in no other text.
+    docs = spark.createDataFrame([(i, " ".join([f"w{k}" for k in range(60)] + [f"own{i}"])) for i in range(50)], "doc_id long, text string")
+    every = {r.term for r in docs.select(F.explode(term_hashes(F.col("text"))).alias("term")).collect()}
+    assert {r.term for r in lexicon(docs, idf_min=-1.0, idf_max=99.0).collect()} == every and len(every) == 110
+
+
 def judged(url, rules):
     """The longest rule that fits, in plain Python."""
     found = re.search(r"://([^/?#]*)([^?#]*)", url or "")

@@ -48,14 +48,15 @@ def near_copy_key(text: Column) -> Column:
 def lexicon(docs: DataFrame, idf_min: float = 2.0, idf_max: float = 6.0) -> DataFrame:
     """Hashes (column ``term``) of the terms in ``docs.text`` with ln(texts / df) in the band.
 
-    Of the texts with one ``near_copy_key`` a single one counts. A term of the band occurs in
-    at least a share exp(-idf_max) of the texts that count, so there are at most exp(idf_max)
-    times as many as such a text has distinct terms on average, however large the corpus.
+    Every text gives all its terms, but texts with one ``near_copy_key`` count as one text. A term of
+    the band occurs in at least a share exp(-idf_max) of those that count, so there are at most
+    exp(idf_max) times as many as one has distinct terms on average, however large the corpus.
     """
-    texts = docs.groupBy(near_copy_key(F.col("text")).alias("key")).agg(F.min("text").alias("text"))
     # Every text has the term NULL as well, whose count is that of the texts.
     terms = F.concat(F.array(F.lit(None).cast("long")), term_hashes(F.col("text")))
-    df = staged(texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("df")), "term-counts")
+    # Both are found before the terms are dealt out, so that the key is made once a text.
+    uses = docs.select(near_copy_key(F.col("text")).alias("key"), terms.alias("terms")).select("key", F.explode("terms").alias("term")).distinct()
+    df = staged(uses.groupBy("term").agg(F.count("*").alias("df")), "term-counts")
     n_texts = (df.where("term is null").first() or (None, 1))[1]
     return df.where(F.col("term").isNotNull() & F.log(n_texts / F.col("df")).between(idf_min, idf_max)).select("term")
 
