@@ -76,6 +76,26 @@ def test_large_group_of_edited_copies(spark):
     assert [c for i, _, c in found if i < 700] == [0] * 700 and all(i == c for i, _, c in found if i >= 1000)
 
 
+def test_edited_copies_do_not_branch_on(spark, monkeypatch):
+    """Copies that differ in places of their own leave a node together, though less similar ones share it."""
+    rng, crowded, staged = np.random.default_rng(5), [], cp.staged
+
+    def counted(df, name):
+        table = staged(df, name)
+        if name == "crowded":
+            crowded.append(table.count())
+        return table
+
+    monkeypatch.setattr(cp, "staged", counted)
+    base = rng.integers(0, 256, cp.POSITIONS, np.uint8)
+    share = np.repeat([0.85, 0.35], [3000, 900])[:, None]  # of positions where a made-up sketch is like the base
+    sketches = np.where(rng.random((3900, cp.POSITIONS)) < share, base, rng.integers(0, 256, (3900, cp.POSITIONS), np.uint8))
+    sets = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sketches)], "id long, sketch binary")
+    linked = cp.connected_components(cp.candidate_links(sets, small_node=100))
+    assert linked.where("node BETWEEN 0 AND 2999").select("component").distinct().count() == 1
+    assert crowded[0] > 3000 and sum(crowded[1:]) < crowded[0] / 5
+
+
 def test_trees_find_pairs_at_the_limit():
     rng, met = np.random.default_rng(1), 0
     for levels in (1, 2, 3):

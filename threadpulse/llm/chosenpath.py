@@ -28,7 +28,11 @@ from threadpulse.llm.wordarrays import SPACES, find_words, lower_table, span_has
 
 SHINGLE_WORDS, MIN_SHARED, OF_ALL = 2, 80, 100  # linked at 80 of 100 or more of all word pairs
 POSITIONS = 64
-ALIKE, SAME = 38, 58  # equal positions of candidates (0.6), and of documents that stand for each other (0.9)
+ALIKE = 38  # equal positions of candidates (0.6)
+# Equal positions with a node's centre that link a document to it, and that let it leave the node. Linked
+# documents differ in at most about 20 positions, so who is similar to one that leaves is linked to the centre.
+NEAR_CENTRE, AT_CENTRE = 30, 50
+CENTRE_OF = 64  # members that a centre is made of
 SMALL_NODE, TINY_NODE = 1024, 16
 MISSED = 1e-4  # share of links at the limit that all trees together may miss
 TASK_SHINGLES = 1 << 18
@@ -174,40 +178,59 @@ def alike_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield link_batch(links)
 
 
+def centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A made-up sketch in the middle of the largest group among some members of each node.
+
+    Edited copies of a text are closer to what most of them have at each position than to each other."""
+    for batch in batches:
+        middle = []
+        for members in batch.column("members"):
+            some = matrix(members.values)
+            near = np.count_nonzero(some[:, None] == some, axis=2) >= ALIKE
+            group = some[near[near.sum(axis=1).argmax()]]
+            middle.append(np.array([np.bincount(tokens).argmax() for tokens in group.T], np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(middle, pa.binary())], names=["node", "middle"])
+
+
 def likeness_to_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = np.count_nonzero(matrix(batch.column("sketch")) == matrix(batch.column("middle")), axis=1)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(alike.astype(np.int32))], names=["node", "id", "sketch", "centre", "alike"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(alike.astype(np.int32))], names=["node", "id", "sketch", "alike"])
 
 
 def candidate_links(sets: DataFrame, small_node: int = SMALL_NODE) -> DataFrame:
     """Links (u, v) between the ids in ``sets`` (id, sketch) that make up the candidate groups.
 
-    Nodes of over ``small_node`` members branch on. Before that, all members are compared with one
-    of them. Those alike are linked to it, and those nearly the same leave the node: whoever is
-    similar to them is also alike to that one. So a group of copies, however large, is
-    done in a step, and is never in one task: rows meet the centre in a join that can be split.
+    Nodes of over ``small_node`` members branch on. Before that, all members are compared with the
+    centre of their largest group. Those near it are linked to it, and those close to it leave the
+    node: whoever is similar to them is also near the centre. So a group of edited copies, however
+    large, is done in a step instead of branching on as a whole, and is never in one task: rows meet
+    the centre in a join that can be split. Ids are not negative; a centre is no document, and
+    takes part in links under a negative number.
     """
     # Unrelated documents share less than one token in twenty.
     levels = max(0, math.ceil(math.log(max(1, sets.count() / small_node)) / math.log(20)))
     row, links = "node long, id long, sketch binary", []
     rows = map_batches(sets, branches(levels, trees_needed(levels)), row)
     while True:
-        crowded = staged(rows.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > small_node).select("node"), "crowded-nodes")
-        some = not crowded.isEmpty()
-        small = rows.join(crowded, "node", "left_anti") if some else rows
+        crowded = staged(rows.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > small_node), "crowded-nodes")
+        branching = not crowded.isEmpty()
+        small = rows.join(crowded, "node", "left_anti") if branching else rows
         small = small.repartition("node").sortWithinPartitions("node")
         links.append(staged(map_batches(small, alike_in_nodes, "u long, v long"), "alike"))
-        if not some:
+        if not branching:
             break
         large = staged(rows.join(crowded, "node", "left_semi").select("node", "id", "sketch"), "crowded")
-        middle = staged(large.groupBy("node").agg(F.min(F.struct("id", "sketch")).alias("m")), "centres")
-        met = large.join(middle, "node").select("node", "id", "sketch", F.col("m.id").alias("centre"), F.col("m.sketch").alias("middle"))
-        met = staged(map_batches(met, likeness_to_centre, row + ", centre long, alike int"), "met-centres")
-        links.append(met.where(F.col("alike") >= ALIKE).select(F.col("id").alias("u"), F.col("centre").alias("v")))
-        unlike = met.groupBy("node").agg(F.min("alike").alias("least")).where(F.col("least") < ALIKE).select("node")
-        rest = met.where(F.col("alike") < SAME).join(unlike, "node", "left_semi").select("node", "id", "sketch")
-        rows = map_batches(rest, branches(1, 1), row)
+        some = large.join(crowded, "node").where(F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("n") / CENTRE_OF)) == 0)
+        some = some.groupBy("node").agg(F.collect_list("sketch").alias("members"))
+        middle = staged(map_batches(some, centres, "node long, middle binary"), "centres")
+        met = map_batches(large.join(middle, "node").select("node", "id", "sketch", "middle"), likeness_to_centre, row + ", alike int")
+        met = staged(met, "met-centres")
+        links.append(met.where(F.col("alike") >= NEAR_CENTRE).select(
+            F.col("id").alias("u"), F.col("node").bitwiseOR(F.lit(-1 << 63)).alias("v")))
+        unlike = met.groupBy("node").agg(F.min("alike").alias("least")).where(F.col("least") < NEAR_CENTRE).select("node")
+        rest = met.where(F.col("alike") < AT_CENTRE).join(unlike, "node", "left_semi").select("node", "id", "sketch")
+        rows = staged(map_batches(rest, branches(1, 1), row), "branches")
     found = links[0]
     for more in links[1:]:
         found = found.union(more)
