@@ -103,3 +103,20 @@ def test_saved_and_reloaded_model_scores_the_same(spark, trained):
 def test_gradients_grow_with_the_cores_not_with_the_rows():
     assert [ml.partitions_for(rows, cores=12) for rows in (0, 3_000, 20_000, 340_000, 2_000_000)] == [1, 1, 5, 12, 12]
     assert ml.partitions_for(10_000_000, cores=12) == 40  # none is too large for an executor
+
+
+def test_vectors_are_made_before_the_fits(spark, monkeypatch):
+    """Both classifiers are fitted at the same time, and would make the vectors twice."""
+    cached, train = [], ml.train_polarity
+
+    def tables():
+        return len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    def fit(*args):
+        cached.append(tables())
+        return train(*args)
+
+    monkeypatch.setattr(ml, "train_polarity", fit)
+    before = tables()
+    ml.train_models(_separable(spark), cross_validation=False)
+    assert cached[0] == before + 2  # the terms and the vectors
