@@ -7,6 +7,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from forum_tables import keeps, newest, write_forum
 from table_rows import rows_of
@@ -75,6 +76,18 @@ def test_scored_table_is_the_same_in_any_order_of_arrival(spark, forum, model, t
     assert jobs.scored_rows(stored).count() < stored.count()  # the rest are marks
 
 
+def test_changed_comments_are_read_once(spark, forum, model, tmp_path):
+    inputs, read = jobs.load_inputs(spark, forum[0]), spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    changed = inputs["comments"].withColumn("id", F.udf(counted, "string")("id"))
+    jobs.upsert_scored_comments(spark, model, None, changed, inputs["submissions"], str(tmp_path / "scored"))
+    assert read.value == len(forum[1]["comments"])
+
+
 def test_withdrawn_comments_go_everywhere(spark, forum, tmp_path):
     folder, rows = forum
     dump = list(valid_lines(rows))

@@ -213,6 +213,7 @@ def upsert_scored_comments(spark: SparkSession, model, stored: DataFrame | None,
         known = stored.groupBy("comment_id").agg(F.max("retrieved_on").alias("known"))
         newer = newer.join(known, F.col("id") == F.col("comment_id"), "left").where(
             "known IS NULL OR retrieved_on > known").select(*changed_comments.columns)
+    newer = session.saved(newer, "newer-comments")  # read several times below, and bodies are shuffled to find them
     merged = score_corpus(model, newer, submissions, keep=("retrieved_on",)).select(*SCORED_COLUMNS, "retrieved_on")
     counted = with_story(drop_marked(newer), submissions).select("id")
     marks = newer.join(counted, "id", "left_anti").select(F.col("id").alias("comment_id"), "retrieved_on")
