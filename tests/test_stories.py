@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from forum_tables import FIELDS, keeps, newest, write_forum
 from table_rows import rows_of
 from threadpulse import schemas
@@ -14,6 +16,21 @@ from threadpulse.streaming import stories
 from threadpulse.streaming.generations import generation
 
 
+def test_a_batch_is_read_once(spark, tmp_path):
+    folder = str(tmp_path / "forum")
+    rows, read = write_forum(spark, folder), spark.sparkContext.accumulator(0)
+    inputs = jobs.load_inputs(spark, folder)
+    model = jobs.train(inputs["comments"], inputs["comment_labels"], cross_validation=False).model
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    comments = st.read_stream(spark, f"{folder}/comments.parquet").withColumn("id", F.udf(counted, "string")("id"))
+    st.run_to_end(stories.story_stream(comments, model, inputs["submissions"], str(tmp_path / "table"), str(tmp_path / "checkpoint")))
+    assert read.value == len(rows["comments"])
+
+
 def test_stories_are_the_same_in_any_batches(spark, tmp_path):
     folder = str(tmp_path / "forum")
     rows = write_forum(spark, folder)

@@ -39,7 +39,7 @@ def story_stream(comments: DataFrame, model, submissions: DataFrame, table: str,
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = session.spread(latest_versions(batch)).persist()
+        newest = latest_versions(batch).persist()  # grouped by id, so it is spread already
         try:
             flagged = jobs.score_once(model, newest, submissions).select("comment_id", "pos", "neg")
             kept = newest.select(F.col("id").alias("comment_id"), "retrieved_on", "link_id", "created_utc").join(flagged, "comment_id", "left")
