@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from threadpulse.operators import model as ml
+from threadpulse.operators.tokenize import with_terms
 
 
 def _separable(spark, n_per_class=100):
@@ -120,3 +121,16 @@ def test_vectors_are_made_before_the_fits(spark, monkeypatch):
     before = tables()
     ml.train_models(_separable(spark), cross_validation=False)
     assert cached[0] == before + 2  # the terms and the vectors
+
+
+def test_scores_are_those_of_the_stages_and_take_one_pass(spark):
+    model = ml.train_models(_separable(spark), cross_validation=False).model
+    bodies = [None, "", "love love the great day", "awful. hate it", "nothing known"]
+    terms = with_terms(spark.createDataFrame(list(enumerate(bodies)), "id int, body string"), keep=["id"])
+    scored = ml.score(model, terms)
+    expected = {r.id: (r.pos_probability[1], r.neg_probability[1]) for r in model.transform(terms).collect()}
+    assert len(expected) == len(bodies)
+    for r in scored.collect():
+        assert (r.p_pos, r.p_neg) == pytest.approx(expected[r.id], rel=1e-12)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan.replace("pythonUDF", "")

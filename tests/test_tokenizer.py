@@ -125,3 +125,9 @@ def test_plan_has_no_python_and_reads_only_needed_columns(spark, data_root):
     plan = sanitize(df, "body", keep=["id"])._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<id:string,body:string>" in plan
+
+
+def test_terms_of_a_batch_stay_with_their_text(spark):
+    bodies = [None, "", "a b", "c\nd. e f g", " ", "U.S.A, x.y,z w"] * 3
+    df = spark.createDataFrame(list(enumerate(bodies)), "id int, body string").coalesce(1)
+    assert {r.id: r.terms for r in with_terms(df).collect()} == {i: py_terms(b) for i, b in enumerate(bodies)}

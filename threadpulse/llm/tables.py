@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadpulse.session import fresh_path
+from threadpulse.session import fresh_path, send_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -44,15 +41,7 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-_served: set[str] = set()
-
-
 def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``df.mapInArrow`` with this package's code sent to the executors, which needn't have it."""
-    context = df.sparkSession.sparkContext
-    if context.applicationId not in _served:
-        package = Path(__file__).resolve().parent.parent
-        folder = tempfile.mkdtemp(prefix="package-")
-        context.addPyFile(shutil.make_archive(f"{folder}/{package.name}", "zip", package.parent, package.name))
-        _served.add(context.applicationId)
+    send_package(df.sparkSession)
     return df.mapInArrow(function, schema)
