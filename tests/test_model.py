@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import tempfile
+import time
 
 import pytest
 
@@ -40,6 +41,16 @@ def test_empty_vocabulary_is_an_error(spark):
         ml.vocabulary_model(ml.fit_vocabulary(df))
 
 
+def test_largest_vocabulary_reaches_the_vectorizer_at_once(spark):
+    terms = [f"é{n}" for n in range(ml.MAX_TERMS)]
+    began = time.monotonic()
+    vectorizer = ml.vectorizer_of(terms)
+    assert time.monotonic() - began < 8
+    assert vectorizer.vocabulary == terms
+    counted = vectorizer.transform(spark.createDataFrame([(["é7", "é7", "other"],)], "terms array<string>")).first()
+    assert counted.features.size == ml.MAX_TERMS and dict(zip(counted.features.indices, counted.features.values)) == {7: 2}
+
+
 def test_auc_is_exact_with_ties(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice([0.1, 0.2, 0.2, 0.5, 0.9]), rnd.randint(0, 1)) for _ in range(300)]
