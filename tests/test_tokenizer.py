@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -131,3 +132,17 @@ def test_terms_of_a_batch_stay_with_their_text(spark):
     bodies = [None, "", "a b", "c\nd. e f g", " ", "U.S.A, x.y,z w"] * 3
     df = spark.createDataFrame(list(enumerate(bodies)), "id int, body string").coalesce(1)
     assert {r.id: r.terms for r in with_terms(df).collect()} == {i: py_terms(b) for i, b in enumerate(bodies)}
+
+
+def test_batches_fold_like_columns(spark):
+    texts = ["a.b,c. d", "", "!x!y?! z", "a.*.b", "two  spaces ,", "3.14.15,9", ".", "é.ж,", "x"]
+    columns = spark.createDataFrame(list(enumerate(texts)), "i int, t string").orderBy("i").select(tx.fold_text("t").alias("f"))
+    batch = pa.array(["cut off.", *texts]).slice(1)
+    assert [f.split() for f in tx.fold_lowered(batch).to_pylist()] == [r.f.split() for r in columns.collect()]
+
+
+def test_large_batches_are_cut_in_parts(monkeypatch):
+    texts = pa.array(["a b , c", None, "", "d\ne f"] * 5)
+    whole = tx.terms_of_texts(texts)
+    monkeypatch.setattr(tx, "_PART_BYTES", 8)
+    assert tx.terms_of_texts(texts).equals(whole)
