@@ -51,6 +51,14 @@ def test_largest_vocabulary_reaches_the_vectorizer_at_once(spark):
     assert counted.features.size == ml.MAX_TERMS and dict(zip(counted.features.indices, counted.features.values)) == {7: 2}
 
 
+def test_known_terms_are_counted_in_the_pass_that_makes_them(spark):
+    df = spark.createDataFrame([(0, "a b, a"), (1, None), (2, "c"), (3, "b")], "i int, body string").coalesce(1)
+    used = with_terms(df, keep=["i"]).select("i", ml.term_use(ml.vectorizer_of(["a", "a_b"]))("terms").alias("u"))
+    # Tokens a b , a; words a b a; the pair a_b.
+    assert {r.i: tuple(r.u) for r in used.collect()} == {0: (8, 5), 1: (0, 0), 2: (2, 0), 3: (2, 0)}
+    assert used._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_auc_is_exact_with_ties(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice([0.1, 0.2, 0.2, 0.5, 0.9]), rnd.randint(0, 1)) for _ in range(300)]

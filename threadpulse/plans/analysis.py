@@ -50,14 +50,6 @@ def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(trained.term_weights()).drop("position")
 
 
-def term_use(vectors: DataFrame) -> DataFrame:
-    """(terms, known_terms) beside the other columns of rows with ``terms`` and their ``features``.
-
-    The count vector has the known occurrences already, so no row is split into its terms."""
-    known = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda total, n: total + n)
-    return vectors.withColumns({"terms": F.size("terms").cast("long"), "known_terms": known.cast("long")}).drop("features")
-
-
 def vocabulary_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the wording of each month's corpus comments the labelled vocabulary knows."""
     inputs = jobs.load_inputs(spark, data_dir)
@@ -68,7 +60,8 @@ def vocabulary_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFram
     finally:
         training.unpersist()
     narrow = pr.drop_marked(inputs["comments"]).select(F.col("id").alias("comment_id"), "link_id", "created_utc", "body")
-    used = term_use(vectorizer.transform(with_terms(narrow, "body", keep=["comment_id", "link_id", "created_utc"])))
+    keep = ["comment_id", "link_id", "created_utc"]
+    used = with_terms(narrow, "body", keep=keep).select(*keep, ml.term_use(vectorizer)("terms").alias("_use")).select(*keep, "_use.*")
     corpus = pr.attach_stories(used, inputs["submissions"], hot_ids=pr.hot_story_ids(inputs["comments"]))
     return corpus.groupBy(*_month(epoch_to_day("created_utc"))).agg(
         F.count("*").alias("comments"), F.sum("terms").alias("terms"), F.sum("known_terms").alias("known_terms"),
